@@ -1,0 +1,89 @@
+"""Standing captures: against DuckDB SQL on the shared tables, and against a
+brute-force rule on generated ties."""
+
+import datetime as dt
+import random
+
+import duckdb
+import pytest
+from pyspark.sql import functions as F
+
+from vitrina.plans import page_jobs
+from vitrina.sources.captures import SCHEMAS, reference_sql, standing_detail_pages
+from vitrina.functions.phone import decode
+
+
+def duck(data_dir: str, scale: str, sql: str):
+    con = duckdb.connect()
+    for name in ("index_pages", "detail_pages", "lookups"):
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{scale}/{name}.parquet'")
+    return con.execute(sql).fetchall()
+
+
+def as_set(rows):
+    return {tuple(r) for r in rows}
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
+def test_scans_match_sql(spark, data_dir, scale):
+    folder = f"{data_dir}/{scale}"
+    import os
+    if not os.path.exists(folder):
+        pytest.skip("no such table folder")
+    for query, sql in ((page_jobs.scan_index_pages, "standing_index_pages"),
+                       (page_jobs.scan_detail_pages, "standing_detail_pages"),
+                       (page_jobs.scan_lookups, "standing_lookups")):
+        ours = as_set(query(spark, folder).collect())
+        theirs = as_set(duck(data_dir, scale, reference_sql(sql)))
+        assert ours == theirs, sql
+
+
+def brute_force(rows):
+    """Pick the standing capture per url by sorting in Python."""
+    best = {}
+    for url, status, body, fetched in rows:
+        usable = status is not None and status < 400 and body is not None
+        key = (fetched, usable, body is not None, body or "", status is not None, status or 0)
+        if url not in best or key > best[url][0]:
+            best[url] = (key, (url, status, fetched, usable, body if usable else None))
+    return {v[1] for v in best.values()}
+
+
+def test_standing_rule_on_generated_ties(spark):
+    rnd = random.Random(7)
+    t0 = dt.datetime(2026, 5, 4)
+    rows = []
+    for i in range(600):
+        url = f"u{rnd.randrange(40)}"
+        status = rnd.choice([None, 200, 200, 404, 500, 302])
+        body = rnd.choice([None, "a", "b", "<p>c</p>", ""])
+        fetched = t0 + dt.timedelta(seconds=rnd.randrange(4))
+        rows.append((url, status, body, fetched))
+    rows += rows[:50]  # rows written twice
+    df = spark.createDataFrame(rows, SCHEMAS["detail_pages"])
+    got = {tuple(r) for r in standing_detail_pages(df).collect()}
+    assert got == brute_force(rows)
+
+
+@pytest.mark.parametrize("body,phone,ok", [
+    ('{"ok":1,"tel":"0001"}', "0001", True),
+    ('{"ok":1.0,"tel":"0001"}', "0001", True),
+    ('{"tel":" 0001 ","ok":true}', " 0001 ", True),
+    ('{"ok":"1","tel":"0001"}', None, False),
+    ('{"ok":0,"tel":"0001"}', None, False),
+    ('{"ok":false,"tel":"0001"}', None, False),
+    ('{"ok":null,"tel":"0001"}', None, False),
+    ('{"tel":"0001"}', None, False),
+    ('[{"ok":1,"tel":"0001"}]', None, False),
+    ("<html>nope</html>", None, False),
+    ('{"ok":0,"ok":1,"tel":"5"}', "5", True),
+    ('{"ok":1,"tel":5}', "5", True),
+    ('{"ok":1,"tel":null}', None, True),
+    ('{"ok":1}', None, True),
+    ('{"ok":1,"tel":{"a":[1,2]}}', '{"a":[1,2]}', True),
+])
+def test_decode_phone(spark, body, phone, ok):
+    p, reason = decode(F.col("b"))
+    got = spark.createDataFrame([(body,)], "b string").select(p.alias("p"), reason.alias("r")).first()
+    assert got.p == phone
+    assert (got.r is None) == ok

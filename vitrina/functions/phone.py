@@ -28,8 +28,8 @@ def lookup_fields(body: Column) -> Column:
 
 def ok_is_one(ok: Column) -> Column:
     kind = F.schema_of_variant(ok)
-    return (ok.isNotNull() & (kind != F.lit("STRING"))
-            & (F.try_variant_get(ok, "$", "double") == F.lit(1.0)))
+    one = ok.isNotNull() & (kind != F.lit("STRING")) & (F.try_variant_get(ok, "$", "double") == F.lit(1.0))
+    return F.coalesce(one, F.lit(False))
 
 
 def tel_text(tel: Column) -> Column:

@@ -174,3 +174,12 @@ def standing_lookups(lookups: DataFrame) -> DataFrame:
         F.when(F.col("s.usable"), F.col("s.body")).alias("body"),
         F.col("s.body").isNotNull().alias("has_body"),
     )
+
+
+def reference_sql(name: str) -> str:
+    """DuckDB SQL stating a scan's result over the capture tables registered
+    as views; used to test the scans."""
+    import os
+
+    with open(os.path.join(os.path.dirname(__file__), name + ".sql"), encoding="utf-8") as f:
+        return f.read()
