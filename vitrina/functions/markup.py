@@ -18,6 +18,7 @@ walk is iterative, because unclosed tags can nest thousands of levels deep.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from html.entities import html5
 from html.parser import HTMLParser
 
@@ -53,7 +54,6 @@ SPECIAL_TEXT_CONTAINERS = frozenset(["rt", "rp", "style", "script", "template"])
 PRESERVE_WHITESPACE = frozenset(["pre", "textarea"])
 
 ASCII_SPACES = " \n\t\x0c\r"
-_DROP_ASCII_SPACES = str.maketrans("", "", ASCII_SPACES)
 
 _NON_WHITESPACE = re.compile(r"\S+")
 
@@ -80,13 +80,21 @@ class Text:
 
 
 class Element:
-    __slots__ = ("name", "attrs", "children", "parent")
+    """An element. ``pos`` is its rank in document order and ``end`` the rank
+    of its last descendant, so descendants are the elements ranked in
+    (pos, end]; ``index`` maps tag names to their elements in document order
+    and is shared by the whole tree."""
 
-    def __init__(self, name: str, attrs: dict, parent: "Element | None"):
+    __slots__ = ("name", "attrs", "children", "parent", "pos", "end", "index")
+
+    def __init__(self, name: str, attrs: dict, parent: "Element | None", pos: int = 0, index: dict | None = None):
         self.name = name
         self.attrs = attrs
         self.children: list = []
         self.parent = parent
+        self.pos = pos
+        self.end = pos
+        self.index = index if index is not None else {}
 
     # -- searching -----------------------------------------------------
 
@@ -109,12 +117,23 @@ class Element:
             if isinstance(node, Element) and node.children:
                 stack.extend(reversed(node.children))
 
+    def _candidates(self, name: str):
+        """Descendants named ``name``, in document order."""
+        named = self.index.get(name)
+        if not named:
+            return
+        i = bisect_right(named, self.pos, key=_rank)
+        end = self.end
+        while i < len(named) and named[i].pos <= end:
+            yield named[i]
+            i += 1
+
     def find_all(self, name: str, **conditions):
-        return [el for el in self.iter_elements() if el.name == name and el.matches(conditions)]
+        return [el for el in self._candidates(name) if el.matches(conditions)]
 
     def find(self, name: str, **conditions):
-        for el in self.iter_elements():
-            if el.name == name and el.matches(conditions):
+        for el in self._candidates(name):
+            if el.matches(conditions):
                 return el
         return None
 
@@ -181,6 +200,10 @@ class Element:
         return "".join(out)
 
 
+def _rank(el: Element) -> int:
+    return el.pos
+
+
 def node_string(node) -> str:
     """A child's string form: a string node's own text, an element's markup."""
     return node.data if isinstance(node, Text) else node.markup()
@@ -219,11 +242,15 @@ def _attribute_markup(attrs: dict) -> str:
 class _TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=False)
-        self.root = Element("[document]", {}, None)
+        self.index: dict[str, list[Element]] = {}
+        self.rank = 0
+        self.root = Element("[document]", {}, None, 0, self.index)
         self.stack = [self.root]
         self.open_counts: dict[str, int] = {}
         self.pending: list[str] = []
         self.closed_voids: list[str] = []
+        self.preserving = 0
+        self.containers: list[str] = []
 
     # -- text --------------------------------------------------------------
 
@@ -232,15 +259,10 @@ class _TreeBuilder(HTMLParser):
             return
         data = "".join(self.pending)
         self.pending = []
-        if data.translate(_DROP_ASCII_SPACES) == "" and not any(
-            el.name in PRESERVE_WHITESPACE for el in self.stack
-        ):
+        if not data.strip(ASCII_SPACES) and not self.preserving:
             data = "\n" if "\n" in data else " "
-        if kind == "text":
-            for el in reversed(self.stack):
-                if el.name in SPECIAL_TEXT_CONTAINERS:
-                    kind = el.name
-                    break
+        if kind == "text" and self.containers:
+            kind = self.containers[-1]
         parent = self.stack[-1]
         parent.children.append(Text(data, kind, parent))
 
@@ -301,10 +323,16 @@ class _TreeBuilder(HTMLParser):
             if key in values:
                 values[key] = _NON_WHITESPACE.findall(values[key])
         parent = self.stack[-1]
-        element = Element(tag, values, parent)
+        self.rank += 1
+        element = Element(tag, values, parent, self.rank, self.index)
         parent.children.append(element)
+        self.index.setdefault(tag, []).append(element)
         self.stack.append(element)
         self.open_counts[tag] = self.open_counts.get(tag, 0) + 1
+        if tag in PRESERVE_WHITESPACE:
+            self.preserving += 1
+        if tag in SPECIAL_TEXT_CONTAINERS:
+            self.containers.append(tag)
         if close_void and tag in VOID_ELEMENTS:
             self.handle_endtag(tag, check_closed_voids=False)
             self.closed_voids.append(tag)
@@ -321,11 +349,20 @@ class _TreeBuilder(HTMLParser):
         if not self.open_counts.get(tag):
             return
         while len(self.stack) > 1:
-            element = self.stack.pop()
-            self.open_counts[element.name] -= 1
+            element = self.close_top()
             if element.name == tag:
                 break
 
+    def close_top(self) -> Element:
+        element = self.stack.pop()
+        element.end = self.rank
+        self.open_counts[element.name] -= 1
+        if element.name in PRESERVE_WHITESPACE:
+            self.preserving -= 1
+        if element.name in SPECIAL_TEXT_CONTAINERS:
+            self.containers.pop()
+        return element
+
 
 class MarkupError(ValueError):
     """The tokenizer rejected the markup."""
@@ -340,4 +377,7 @@ def parse(markup: str) -> Element:
     except AssertionError as exc:
         raise MarkupError(str(exc)) from exc
     builder.flush()
+    while len(builder.stack) > 1:
+        builder.close_top()
+    builder.root.end = builder.rank
     return builder.root

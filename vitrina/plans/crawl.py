@@ -54,6 +54,7 @@ class Crawl:
     folder: str
     max_pages: int
     stop_at_empty_page: bool
+    first_page: int = 0
 
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.folder}/{name}")
@@ -96,17 +97,22 @@ def resolve_max_pages(captures: Captures, max_pages: int | None, stride: int) ->
 
 
 def run_crawl(spark: SparkSession, captures: Captures, folder: str, max_pages: int | None = DEFAULT_MAX_PAGES,
-              stop_at_empty_page: bool = True, profile: SiteProfile = DEFAULT_PROFILE) -> Crawl:
-    """Run the crawl over captured responses and write its tables to ``folder``."""
+              stop_at_empty_page: bool = True, profile: SiteProfile = DEFAULT_PROFILE,
+              first_page: int = 0) -> Crawl:
+    """Run the crawl over captured responses and write its tables to ``folder``.
+
+    Pages first_page..max_pages-1 are planned (``max_pages=None``: every
+    offset the captures reach)."""
     ensure_workers_can_import(spark)
     stride = profile.stride
     max_pages = resolve_max_pages(captures, max_pages, stride)
-    crawl = Crawl(spark, folder, max_pages, stop_at_empty_page)
+    crawl = Crawl(spark, folder, max_pages, stop_at_empty_page, first_page)
 
-    plan = plan_pages(spark, max_pages, stride)
-    if max_pages <= BROADCAST_PLAN_LIMIT:
+    plan = plan_pages(spark, max_pages, stride, first_page)
+    if max_pages - first_page <= BROADCAST_PLAN_LIMIT:
         plan = F.broadcast(plan)
-    write_table(standing_index_pages(captures.index_pages, plan, max_pages, stride), f"{folder}/index")
+    write_table(standing_index_pages(captures.index_pages, plan, max_pages, stride, first_page),
+                f"{folder}/index")
     index = crawl.table("index")
 
     fetched = index.where(F.col("usable")).select("page_no", "body")
@@ -124,6 +130,17 @@ def run_crawl(spark: SparkSession, captures: Captures, folder: str, max_pages: i
     write_table(decoded_lookups(lookups), f"{folder}/lookups")
     lookups = crawl.table("lookups")
 
+    return assemble(crawl, index, cards, details, lookups)
+
+
+def assemble(crawl: Crawl, index: DataFrame, cards: DataFrame, details: DataFrame, lookups: DataFrame) -> Crawl:
+    """From standing index pages, cleaned cards, parsed listing pages and
+    decoded lookups, write the page table, the listings and the rejects.
+
+    ``details`` and ``lookups`` may hold more URLs and tokens than the cards
+    request; only requested ones are used."""
+    folder = crawl.folder
+    linked = linked_cards(cards)
     write_table(page_table(index, linked, details), f"{folder}/pages")
 
     kept_cards = linked.where(F.col("page_no") < crawl.page_limit())

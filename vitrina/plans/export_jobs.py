@@ -53,7 +53,7 @@ def sink_csv(spark: SparkSession, folder: str, max_pages: int | None = DEFAULT_M
     return export.read_csv_records(spark, out, f"{run.folder}/csv_rows")
 
 
-def full_export_run(spark: SparkSession, folder: str, max_pages: int = FULL_EXPORT_PAGES,
+def full_export_run(spark: SparkSession, folder: str, max_pages: int | None = FULL_EXPORT_PAGES,
                     out: str | None = None) -> DataFrame:
     """Crawl up to 100 pages, then write JSON Lines, CSV and the wide table
     from that one result. One row: n_listings, n_columns, stop_page.
@@ -65,3 +65,8 @@ def full_export_run(spark: SparkSession, folder: str, max_pages: int = FULL_EXPO
     n_columns = result["columns"].agg(F.count(F.lit(1))).scalar()
     return counts.select("n_listings", n_columns.alias("n_columns"),
                          run.stop_page().cast("long").alias("stop_page"))
+
+
+def site_export_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The export run over every offset the index captures reach."""
+    return full_export_run(spark, folder, max_pages=None)

@@ -33,6 +33,22 @@ def listings_all_pages(spark: SparkSession, folder: str, max_pages: int | None =
     return crawl(spark, folder, max_pages, stop_at_empty_page=False).listings
 
 
+def site_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """The crawl over every offset the index captures reach, stopping at the
+    first empty page."""
+    return crawl(spark, folder, None).listings
+
+
+def site_listings_all_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every offset the index captures reach, with no stop."""
+    return crawl(spark, folder, None, stop_at_empty_page=False).listings
+
+
+def site_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejects of the crawl over every offset the index captures reach."""
+    return crawl(spark, folder, None).rejects
+
+
 def rejects(spark: SparkSession, folder: str, max_pages: int | None = DEFAULT_MAX_PAGES) -> DataFrame:
     """Every page, card, listing page and lookup of the crawl that failed or
     was dropped, up to and including the stop page."""

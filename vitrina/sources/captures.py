@@ -108,19 +108,20 @@ def usable_lookup(status: Column, body: Column, content_type: Column) -> Column:
             & (media_type(content_type) == "application/json"))
 
 
-def plan_pages(spark: SparkSession, max_pages: int, stride: int) -> DataFrame:
-    """One row per planned page: ``page_no`` 0..max_pages-1 and its offset."""
-    return spark.range(max_pages).select(
+def plan_pages(spark: SparkSession, max_pages: int, stride: int, first_page: int = 0) -> DataFrame:
+    """One row per planned page: ``page_no`` first_page..max_pages-1 and its offset."""
+    return spark.range(first_page, max_pages).select(
         F.col("id").alias("page_no"), (F.col("id") * stride).alias("start"))
 
 
-def standing_index_pages(index_pages: DataFrame, plan: DataFrame, max_pages: int, stride: int) -> DataFrame:
+def standing_index_pages(index_pages: DataFrame, plan: DataFrame, max_pages: int, stride: int,
+                         first_page: int = 0) -> DataFrame:
     """The standing capture of every planned page (left-joined to the plan).
 
     Captures of unplanned offsets are filtered at the scan (the offset range
     reaches the Parquet reader as a pushed filter)."""
     captures = index_pages.where(
-        (F.col("start") >= 0) & (F.col("start") < F.lit(max_pages * stride))
+        (F.col("start") >= F.lit(first_page * stride)) & (F.col("start") < F.lit(max_pages * stride))
         & (F.col("start") % stride == 0))
     ranked = captures.groupBy("start").agg(F.max(F.struct(
         F.col("fetched_at"),
