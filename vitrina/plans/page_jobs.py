@@ -33,8 +33,12 @@ from ..sources.captures import (
 def scan_index_pages(spark: SparkSession, folder: str, max_pages: int = DEFAULT_MAX_PAGES,
                      profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
     """The standing index capture of every planned page and whether it is usable."""
-    plan = F.broadcast(plan_pages(spark, max_pages, profile.stride))
-    pages = standing_index_pages(read_table(spark, folder, "index_pages"), plan, max_pages, profile.stride)
+    return standing_pages_of(read_table(spark, folder, "index_pages"), max_pages, profile)
+
+
+def standing_pages_of(index_pages: DataFrame, max_pages: int, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
+    plan = F.broadcast(plan_pages(index_pages.sparkSession, max_pages, profile.stride))
+    pages = standing_index_pages(index_pages, plan, max_pages, profile.stride)
     return pages.select("page_no", "start", "status", "fetched_at", "usable", "body")
 
 
@@ -59,7 +63,12 @@ def decode_phone(spark: SparkSession, folder: str) -> DataFrame:
 
 def raw_cards(spark: SparkSession, folder: str, max_pages: int = DEFAULT_MAX_PAGES,
               profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
-    pages = scan_index_pages(spark, folder, max_pages, profile).where(F.col("usable"))
+    return raw_cards_of(read_table(spark, folder, "index_pages"), max_pages, profile)
+
+
+def raw_cards_of(index_pages: DataFrame, max_pages: int, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
+    """Cards of the fetched planned pages of an index capture log."""
+    pages = standing_pages_of(index_pages, max_pages, profile).where(F.col("usable"))
     return card_pass(pages.select("page_no", "body"), profile)
 
 
@@ -89,7 +98,11 @@ def filter_linked_cards(spark: SparkSession, folder: str, max_pages: int = DEFAU
 def card_index(spark: SparkSession, folder: str, max_pages: int = DEFAULT_MAX_PAGES) -> DataFrame:
     """Every card of the planned pages whose link resolves, with its cleaned
     fields; no listing-page join and no stop."""
-    cards = clean_card_fields(raw_cards(spark, folder, max_pages))
+    return card_index_of(read_table(spark, folder, "index_pages"), max_pages)
+
+
+def card_index_of(index_pages: DataFrame, max_pages: int, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
+    cards = clean_card_fields(raw_cards_of(index_pages, max_pages, profile))
     return cards.where(F.col("url").isNotNull()).select(
         "page_no", "card_pos", "listing_id", "url", "title", "category", "price")
 
