@@ -9,7 +9,7 @@ re-parsing HTML:
 ``details``   parsed records of the listing pages that linked cards request
 ``lookups``   decoded standing lookups of the tokens those pages carry
 ``pages``     per planned page: fetched, linked cards, cards kept, empty
-``listings``  one row per surviving card, in (page_no, card_pos) order
+``listings``  one row per surviving card, keyed by (page_no, card_pos)
 ``rejects``   every page, card, listing page and lookup that failed or was dropped
 
 The stop at the first empty page is a scalar subquery over ``pages`` (one
@@ -145,8 +145,7 @@ def assemble(crawl: Crawl, index: DataFrame, cards: DataFrame, details: DataFram
 
     kept_cards = linked.where(F.col("page_no") < crawl.page_limit())
     enriched = join_phone(join_details(kept_cards, details), lookups)
-    write_table(overlay(enriched).repartitionByRange("page_no", "card_pos")
-                .sortWithinPartitions("page_no", "card_pos"), f"{folder}/listings")
+    write_table(overlay(enriched), f"{folder}/listings")
 
     write_table(reject_table(crawl, cards, linked, details, lookups), f"{folder}/rejects")
     return crawl
