@@ -29,7 +29,7 @@ from ..operators.details import detail_reject_reason, parse_details, token_due
 from ..operators.enrich import decoded_lookups, join_details, join_phone, overlay
 from ..operators.extract import extract_cards
 from ..profile import DEFAULT_PROFILE, SiteProfile
-from ..session import ensure_workers_can_import, semi_join, write_table
+from ..session import ensure_workers_can_import, filter_then_reduce, write_table
 from ..sources.captures import (
     TOKEN_COLUMNS,
     Captures,
@@ -39,11 +39,8 @@ from ..sources.captures import (
     standing_lookups,
 )
 
-# The reference crawl's default page limit.
+# The crawler's default page limit.
 DEFAULT_MAX_PAGES = 10
-# Plans up to this many pages are broadcast; the plan's size is exactly
-# max_pages rows of two longs.
-BROADCAST_PLAN_LIMIT = 2_000_000
 
 
 @dataclass
@@ -108,9 +105,10 @@ def run_crawl(spark: SparkSession, captures: Captures, folder: str, max_pages: i
     max_pages = resolve_max_pages(captures, max_pages, stride)
     crawl = Crawl(spark, folder, max_pages, stop_at_empty_page, first_page)
 
+    # The plan is the preserved side of an outer join, so it cannot be the
+    # broadcast side; the captures side carries page bodies, so its size is
+    # left to adaptive execution, which broadcasts it when it is small.
     plan = plan_pages(spark, max_pages, stride, first_page)
-    if max_pages - first_page <= BROADCAST_PLAN_LIMIT:
-        plan = F.broadcast(plan)
     write_table(standing_index_pages(captures.index_pages, plan, max_pages, stride, first_page),
                 f"{folder}/index")
     index = crawl.table("index")
@@ -121,12 +119,12 @@ def run_crawl(spark: SparkSession, captures: Captures, folder: str, max_pages: i
     linked = linked_cards(cards)
 
     requested = linked.select("url").distinct()
-    standing = standing_detail_pages(semi_join(captures.detail_pages, requested, ["url"]))
+    standing = filter_then_reduce(captures.detail_pages, requested, ["url"], standing_detail_pages)
     write_table(parse_details(standing, profile), f"{folder}/details")
     details = crawl.table("details")
 
     due = details.where(F.col("yields") & token_due()).select("ajax_data.*").distinct()
-    lookups = standing_lookups(semi_join(captures.lookups, due, TOKEN_COLUMNS, null_safe=True))
+    lookups = filter_then_reduce(captures.lookups, due, TOKEN_COLUMNS, standing_lookups, null_safe=True)
     write_table(decoded_lookups(lookups), f"{folder}/lookups")
     lookups = crawl.table("lookups")
 

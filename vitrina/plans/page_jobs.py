@@ -16,7 +16,7 @@ from ..operators.extract import extract_cards as card_pass
 from ..plans.crawl import DEFAULT_MAX_PAGES
 from ..profile import DEFAULT_PROFILE, SiteProfile
 from ..functions.urls import resolve_url
-from ..session import new_run_folder, semi_join, write_table
+from ..session import filter_then_reduce, new_run_folder, write_table
 from ..sources.captures import (
     TOKEN_COLUMNS,
     plan_pages,
@@ -37,7 +37,7 @@ def scan_index_pages(spark: SparkSession, folder: str, max_pages: int = DEFAULT_
 
 
 def standing_pages_of(index_pages: DataFrame, max_pages: int, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
-    plan = F.broadcast(plan_pages(index_pages.sparkSession, max_pages, profile.stride))
+    plan = plan_pages(index_pages.sparkSession, max_pages, profile.stride)
     pages = standing_index_pages(index_pages, plan, max_pages, profile.stride)
     return pages.select("page_no", "start", "status", "fetched_at", "usable", "body")
 
@@ -207,13 +207,14 @@ def listings_by_url(spark: SparkSession, folder: str) -> DataFrame:
     the listing page at exactly that URL, with no card fields."""
     watchlist = read_table(spark, folder, "watchlist")
     requested = watchlist.where(F.col("url").isNotNull()).select("url").distinct()
-    standing = standing_detail_pages(semi_join(read_table(spark, folder, "detail_pages"), requested, ["url"]))
+    standing = filter_then_reduce(read_table(spark, folder, "detail_pages"), requested, ["url"],
+                                  standing_detail_pages)
     out = new_run_folder(spark, "by-url")
     write_table(parse_details(standing), f"{out}/details")
     details = spark.read.parquet(f"{out}/details")
     due = details.where(F.col("yields") & token_due()).select("ajax_data.*").distinct()
-    lookups = decoded_lookups(standing_lookups(
-        semi_join(read_table(spark, folder, "lookups"), due, TOKEN_COLUMNS, null_safe=True)))
+    lookups = decoded_lookups(filter_then_reduce(read_table(spark, folder, "lookups"), due, TOKEN_COLUMNS,
+                                                 standing_lookups, null_safe=True))
     return answer_requests(watchlist, details, lookups)
 
 

@@ -63,26 +63,34 @@ def new_run_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/vitrina/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point ``DataFrame.checkpoint`` at the shared folder when it is unset."""
-    sc = spark.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(shared_folder(spark) + "/rdd-checkpoints")
+def is_small(keys: DataFrame, limit: int = BROADCAST_KEY_LIMIT) -> bool:
+    """Whether a key set is small enough to broadcast (counted, not guessed)."""
+    return keys.count() <= limit
+
+
+def semi_join(big: DataFrame, keys: DataFrame, on: list[str], null_safe: bool = False,
+              broadcast: bool = False) -> DataFrame:
+    """Keep rows of ``big`` whose key is in ``keys`` (nulls match nulls when
+    ``null_safe``). With ``broadcast`` the key set is shipped to every task so
+    ``big`` is filtered where it is read; otherwise both sides shuffle on the
+    key."""
+    right = F.broadcast(keys) if broadcast else keys
+    if not null_safe:
+        return big.join(right, on, "left_semi")
+    return big.join(right, null_safe_condition(big, right, on), "left_semi")
 
 
-def semi_join(big: DataFrame, keys: DataFrame, on: list[str] | Column, null_safe: bool = False,
-              limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
-    """Keep rows of ``big`` whose key is in ``keys``.
+def filter_then_reduce(big: DataFrame, keys: DataFrame, on: list[str], reduce, null_safe: bool = False,
+                       limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
+    """``reduce`` (a per-key aggregation) of the rows of ``big`` whose key is in ``keys``.
 
-    When the key set is small (counted first), it is broadcast so that ``big``
-    is filtered before any shuffle; beyond the limit both sides are shuffled
-    on the key."""
-    small = keys.count() <= limit
-    right = F.broadcast(keys) if small else keys
-    if isinstance(on, list) and not null_safe:
-        return big.join(right, on, "left_semi")
-    cond = on if isinstance(on, Column) else null_safe_condition(big, right, on)
-    return big.join(right, cond, "left_semi")
+    A small key set is broadcast and filters ``big`` before the aggregation's
+    shuffle. A large one is applied after the aggregation: its map-side
+    partial step first collapses each hot key inside the map tasks, and the
+    semi-join then reuses the aggregation's partitioning on the key."""
+    if is_small(keys, limit):
+        return reduce(semi_join(big, keys, on, null_safe, broadcast=True))
+    return semi_join(reduce(big), keys, on, null_safe)
 
 
 def null_safe_condition(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:

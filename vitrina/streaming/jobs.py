@@ -81,7 +81,7 @@ class _CaptureTables:
             self.watch.replace(watch.select("request_id", "url"), version)
 
     def current_index(self, max_pages: int) -> DataFrame:
-        plan = F.broadcast(plan_pages(self.spark, max_pages, self.profile.stride))
+        plan = plan_pages(self.spark, max_pages, self.profile.stride)
         stored = self.index.read()
         if stored is None:
             stored = self._empty_standing("start bigint").drop("content_type", "has_body")
