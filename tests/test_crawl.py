@@ -109,3 +109,17 @@ def test_laws_on_shared_tables(spark, data_dir, scratch, scale):
     assert stopped.rejects.groupBy("stage", "key").count().where("count > 1").isEmpty()
     assert stopped.listings.where(F.size("field_order") != F.size(F.array_distinct("field_order"))).isEmpty()
     json.dumps([r.asDict(recursive=True) for r in stopped.listings.limit(3).collect()], default=str)
+
+
+def test_site_page_counts_add_up(spark, data_dir):
+    from vitrina.plans import listing_jobs, page_jobs
+
+    folder = f"{data_dir}/sf0.001"
+    counts = listing_jobs.site_page_counts(spark, folder)
+    assert counts.columns == ["page_no", "fetched", "linked_cards", "listings"]
+    plan = page_jobs.page_plan(spark, folder)
+    assert counts.select("page_no").exceptAll(plan.select("page_no")).isEmpty()
+    assert counts.count() == plan.count()
+    total = counts.agg(F.sum("listings")).first()[0]
+    assert total == listing_jobs.site_listings(spark, folder).count()
+    assert counts.where(~F.col("fetched") & (F.col("linked_cards") > 0)).isEmpty()

@@ -38,6 +38,18 @@ def test_scans_match_sql(spark, data_dir, scale):
         assert ours == theirs, sql
 
 
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
+def test_page_plan_matches_sql(spark, data_dir, scale):
+    folder = f"{data_dir}/{scale}"
+    ours = page_jobs.page_plan(spark, folder)
+    assert ours.columns == ["page_no", "start", "url", "n_captures"]
+    got = as_set(ours.collect())
+    assert got == as_set(duck(data_dir, scale, page_jobs.PAGE_PLAN_SQL))
+    # every captured offset on the stride is planned and counted once
+    on_stride = duck(data_dir, scale, "SELECT count(*) FROM index_pages WHERE start % 4 = 0")[0][0]
+    assert sum(r[3] for r in got) == on_stride
+
+
 def brute_force(rows):
     """Pick the standing capture per url by sorting in Python."""
     best = {}

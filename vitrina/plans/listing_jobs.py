@@ -72,6 +72,12 @@ def page_counts(spark: SparkSession, folder: str, max_pages: int | None = DEFAUL
                             kept.cast("long").alias("listings"))
 
 
+def site_page_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """page_counts over every offset the index captures reach, to watch how
+    much of the site the captures cover."""
+    return page_counts(spark, folder, None)
+
+
 def lookup_outcomes(spark: SparkSession, folder: str, max_pages: int | None = DEFAULT_MAX_PAGES) -> DataFrame:
     """How the phone lookup ended: no_token, phone or no_phone."""
     rows = crawl(spark, folder, max_pages).listings

@@ -13,12 +13,13 @@ from ..operators.details import RECORD_COLUMNS, detail_records as public_records
 from ..operators.details import parse_details, token_due
 from ..operators.enrich import decoded_lookups
 from ..operators.extract import extract_cards as card_pass
-from ..plans.crawl import DEFAULT_MAX_PAGES
+from ..plans.crawl import DEFAULT_MAX_PAGES, resolve_max_pages
 from ..profile import DEFAULT_PROFILE, SiteProfile
 from ..functions.urls import resolve_url
 from ..session import filter_then_reduce, new_run_folder, write_table
 from ..sources.captures import (
     TOKEN_COLUMNS,
+    Captures,
     plan_pages,
     read_table,
     standing_detail_pages,
@@ -29,6 +30,39 @@ from ..sources.captures import (
 
 # -- scans ------------------------------------------------------------------
 
+# DuckDB SQL stating page_plan's result for the default profile (every
+# captured offset planned), over the capture tables registered as views.
+PAGE_PLAN_SQL = """
+WITH plan AS (
+    SELECT CAST(i AS BIGINT) AS page_no, CAST(i * 4 AS BIGINT) AS start
+    FROM (SELECT unnest(range(0, coalesce((SELECT max(start) FROM index_pages) // 4 + 1, 0))) AS i)
+)
+SELECT p.page_no, p.start, 'https://listings.example/homelist/?start=' || CAST(p.start AS VARCHAR) AS url,
+       count(c.start) AS n_captures
+FROM plan p LEFT JOIN index_pages c ON c.start = p.start
+GROUP BY p.page_no, p.start
+"""
+
+
+def page_plan(spark: SparkSession, folder: str, max_pages: int | None = None,
+              profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
+    """The crawl's request plan: one row per planned page with its offset,
+    its index URL and how many captured responses that offset has.
+
+    ``max_pages=None`` plans every offset the index captures reach. The
+    capture counts are a partial aggregation over the offset column alone,
+    then a join to the plan on the offset."""
+    captures = Captures.read(spark, folder)
+    pages = resolve_max_pages(captures, max_pages, profile.stride)
+    plan = plan_pages(spark, pages, profile.stride)
+    counts = (captures.index_pages.select("start")
+              .where((F.col("start") >= 0) & (F.col("start") < F.lit(pages * profile.stride)))
+              .groupBy("start").agg(F.count(F.lit(1)).alias("n_captures")))
+    url = F.concat(F.lit(f"{profile.base_url}/homelist/?start="), F.col("start").cast("string"))
+    return plan.join(counts, "start", "left").select(
+        "page_no", "start", url.alias("url"),
+        F.coalesce(F.col("n_captures"), F.lit(0)).cast("long").alias("n_captures"))
+
 
 def scan_index_pages(spark: SparkSession, folder: str, max_pages: int = DEFAULT_MAX_PAGES,
                      profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
