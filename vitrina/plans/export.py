@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..operators.enrich import value_of
 from ..operators.ordering import number_rows
-from ..session import write_table
+from ..session import is_small, write_table
 
 # Wider exports than this are refused: the key list travels with the plan.
 MAX_COLUMNS = 100_000
@@ -131,19 +131,26 @@ def read_json_lines(spark, folder: str, work_folder: str) -> DataFrame:
 
 def read_csv_records(spark, folder: str, work_folder: str) -> DataFrame:
     """(row_no, cells): row 0 is the header, then the records of all files
-    in file-name order with their headers removed; null reads as ''."""
-    from pyspark.sql import Window
+    in file-name order with their headers removed; null reads as ''.
 
+    Multi-line CSV files are never split, so a file's first record has the
+    smallest ``seq`` of that file; the per-file minimum (one row per file)
+    marks the headers without shuffling the records."""
     raw = (spark.read.options(header=False, multiLine=True, quote='"', escape='"',
                               ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
            .csv(folder))
     cells = F.array(*[F.coalesce(F.col(c), F.lit("")) for c in raw.columns])
-    rows = raw.select(F.col("_metadata.file_name").alias("file"),
-                      F.monotonically_increasing_id().alias("seq"), cells.alias("cells"))
-    in_file = F.row_number().over(Window.partitionBy("file").orderBy("seq"))
-    rows = rows.withColumn("file_row", in_file)
-    data = number_rows(rows.where(F.col("file_row") > 1), ["file", "seq"], "n", work_folder)
-    header = rows.where(F.col("file_row") == 1).orderBy("file").limit(1)
+    write_table(raw.select(F.col("_metadata.file_name").alias("file"),
+                           F.monotonically_increasing_id().alias("seq"), cells.alias("cells")),
+                f"{work_folder}/raw")
+    rows = spark.read.parquet(f"{work_folder}/raw")
+    firsts = rows.groupBy("file").agg(F.min("seq").alias("first_seq"))
+    if is_small(firsts):
+        firsts = F.broadcast(firsts)
+    rows = rows.join(firsts, "file")
+    data = number_rows(rows.where(F.col("seq") > F.col("first_seq")).select("file", "seq", "cells"),
+                       ["file", "seq"], "n", f"{work_folder}/numbered")
+    header = rows.where(F.col("seq") == F.col("first_seq")).orderBy("file").limit(1)
     return header.select(F.lit(0).cast("long").alias("row_no"), "cells").unionByName(
         data.select((F.col("n") + 1).alias("row_no"), "cells"))
 
