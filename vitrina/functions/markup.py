@@ -252,6 +252,11 @@ class _TreeBuilder(HTMLParser):
         self.preserving = 0
         self.containers: list[str] = []
 
+    def updatepos(self, i, j):
+        # The tree never asks for line and column positions, so the
+        # tokenizer's newline counting is skipped.
+        return j
+
     # -- text --------------------------------------------------------------
 
     def flush(self, kind: str = "text"):
