@@ -99,3 +99,43 @@ def test_decode_phone(spark, body, phone, ok):
     got = spark.createDataFrame([(body,)], "b string").select(p.alias("p"), reason.alias("r")).first()
     assert got.p == phone
     assert (got.r is None) == ok
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
+def test_capture_coverage_matches_sql(spark, data_dir, scale):
+    folder = f"{data_dir}/{scale}"
+    ours = page_jobs.capture_coverage(spark, folder)
+    assert ours.columns == ["capture_table", "key", "n_captures", "standing_fetched_at", "last_usable_at",
+                            "regressed"]
+    got = ours.collect()
+    assert as_set(got) == as_set(duck(data_dir, scale, page_jobs.CAPTURE_COVERAGE_SQL))
+    assert len(got) == len(as_set(got))
+
+
+def test_capture_coverage_by_hand(spark, tmp_path):
+    t = [dt.datetime(2026, 5, 4, 10, m) for m in range(4)]
+    folder = str(tmp_path)
+    index = [(0, 200, "<p>", t[0]), (0, 500, "x", t[1]),       # regressed
+             (4, 200, "<p>", t[1]), (4, 404, "x", t[1]),       # tie: the usable one stands
+             (8, None, None, t[2]), (8, 200, None, t[3]),      # never usable
+             (12, 200, "<p>", t[3])]                           # fine
+    detail = [("u1", 200, "b", t[0]), ("u1", 200, "b", t[0])]  # repeated row, fine
+    lookups = [("1", None, "h", "", 200, "text/html", "{}", t[0]),
+               ("1", "", "h", "", 200, "Application/JSON; charset=utf-8", "{}", t[0])]
+    for name, rows in (("index_pages", index), ("detail_pages", detail), ("lookups", lookups)):
+        spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(f"{folder}/{name}.parquet")
+    got = {(r.capture_table, r.key): r for r in page_jobs.capture_coverage(spark, folder).collect()}
+    assert set(got) == {("index_pages", "0"), ("index_pages", "8"),
+                        ("lookups", '{"id":"1","t":null,"h":"h","rf":""}')}
+    assert got[("index_pages", "0")].regressed and got[("index_pages", "0")].last_usable_at == t[0]
+    assert got[("index_pages", "8")].n_captures == 2 and not got[("index_pages", "8")].regressed
+    assert got[("index_pages", "8")].standing_fetched_at == t[3]
+
+
+def test_capture_coverage_never_shuffles_bodies(spark, data_dir):
+    df = page_jobs.capture_coverage(spark, f"{data_dir}/sf0.001")
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" not in plan and "HashAggregate" in plan
+    for line in plan.splitlines():
+        if "Exchange" in line:
+            assert "body" not in line

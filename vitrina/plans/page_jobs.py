@@ -25,6 +25,8 @@ from ..sources.captures import (
     standing_detail_pages,
     standing_index_pages,
     standing_lookups,
+    usable_lookup,
+    usable_response,
 )
 
 
@@ -64,6 +66,72 @@ def page_plan(spark: SparkSession, folder: str, max_pages: int | None = None,
         F.coalesce(F.col("n_captures"), F.lit(0)).cast("long").alias("n_captures"))
 
 
+# DuckDB SQL stating capture_coverage's result over the capture tables
+# registered as views.
+CAPTURE_COVERAGE_SQL = """
+WITH marked AS (
+  SELECT 'index_pages' AS capture_table, CAST(start AS VARCHAR) AS key, fetched_at,
+         (status IS NOT NULL AND status < 400 AND body IS NOT NULL) AS usable
+  FROM index_pages
+  UNION ALL
+  SELECT 'detail_pages', url, fetched_at, (status IS NOT NULL AND status < 400 AND body IS NOT NULL)
+  FROM detail_pages
+  UNION ALL
+  SELECT 'lookups', CAST(to_json(struct_pack(id := id, t := t, h := h, rf := rf)) AS VARCHAR), fetched_at,
+         (status IS NOT NULL AND status < 400 AND body IS NOT NULL AND content_type IS NOT NULL
+          AND lower(trim(split_part(content_type, ';', 1), E' \t')) = 'application/json')
+  FROM lookups
+), per_key AS (
+  SELECT capture_table, key, count(*) AS n_captures, max(fetched_at) AS standing_fetched_at,
+         max(CASE WHEN usable THEN fetched_at END) AS last_usable_at
+  FROM marked GROUP BY capture_table, key
+)
+SELECT capture_table, key, n_captures, standing_fetched_at, last_usable_at,
+       last_usable_at IS NOT NULL AS regressed
+FROM per_key
+WHERE last_usable_at IS NULL OR last_usable_at < standing_fetched_at
+"""
+
+
+def capture_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Request keys of the three capture tables whose standing capture is a
+    failure, to plan re-fetches: how many captures the key has, when the
+    standing one was taken, and the last usable capture, if any
+    (``regressed``: an earlier capture had succeeded).
+
+    Only (fetched_at, usable) decides whether the standing capture is usable,
+    so each table is one hash aggregation with fixed-width buffers (two
+    maxima and a count) and a
+    map-side partial step; bodies are tested for null at the scan and never
+    shuffled. Lookup keys are the token as JSON with nulls kept, so a null
+    member stays apart from an empty one."""
+    index = read_table(spark, folder, "index_pages")
+    detail = read_table(spark, folder, "detail_pages")
+    lookups = read_table(spark, folder, "lookups")
+    token = F.to_json(F.struct(*[F.col(c) for c in TOKEN_COLUMNS]), {"ignoreNullFields": "false"})
+    marked = [
+        index.select(F.lit("index_pages").alias("capture_table"), F.col("start").cast("string").alias("key"),
+                     "fetched_at", usable_response(F.col("status"), F.col("body")).alias("usable")),
+        detail.select(F.lit("detail_pages"), F.col("url"), "fetched_at",
+                      usable_response(F.col("status"), F.col("body"))),
+        lookups.select(F.lit("lookups"), token, "fetched_at",
+                       usable_lookup(F.col("status"), F.col("body"), F.col("content_type"))),
+    ]
+    out = []
+    for part in marked:
+        part = part.toDF("capture_table", "key", "fetched_at", "usable")
+        per_key = part.groupBy("capture_table", "key").agg(
+            F.count(F.lit(1)).alias("n_captures"),
+            F.max("fetched_at").alias("standing_fetched_at"),
+            F.max(F.when(F.col("usable"), F.col("fetched_at"))).alias("last_usable_at"))
+        # The standing capture is usable exactly when a usable capture is among the latest.
+        failed = F.col("last_usable_at").isNull() | (F.col("last_usable_at") < F.col("standing_fetched_at"))
+        out.append(per_key.where(failed).select(
+            "capture_table", "key", "n_captures", "standing_fetched_at", "last_usable_at",
+            F.col("last_usable_at").isNotNull().alias("regressed")))
+    return out[0].unionByName(out[1]).unionByName(out[2])
+
+
 def scan_index_pages(spark: SparkSession, folder: str, max_pages: int = DEFAULT_MAX_PAGES,
                      profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
     """The standing index capture of every planned page and whether it is usable."""
