@@ -88,3 +88,21 @@ def test_resumable_crawl_commits_page_blocks(spark, data_dir, scratch):
     before = len(job.commits())
     ResumableCrawl(spark, folder, scratch + "/r", max_pages=10, pages_per_commit=3).run()
     assert len(job.commits()) == before
+
+
+def test_streams_keep_only_the_last_two_versions(spark, data_dir, feed, scratch):
+    from vitrina.session import list_children, path_exists
+    target, add = feed
+    if not path_exists(spark, f"{target}/detail_pages.parquet"):
+        for k in range(3):
+            add(k)
+    details = DetailRecordStream(spark, target, scratch + "/d")
+    details.run(max_files_per_trigger=1)
+    assert [n for n in list_children(spark, scratch + "/d/details") if n.startswith("v=")] == \
+        ["v=0000000002", "v=0000000003"]
+    assert same(details.records(), page_jobs.detail_records(spark, f"{data_dir}/sf0.001"))
+    job = IncrementalListings(spark, target, scratch + "/l", max_pages=40)
+    job.run(max_files_per_trigger=1)
+    assert len([n for n in list_children(spark, scratch + "/l/output") if n.startswith("v=")]) == 2
+    expected = run_crawl(spark, Captures.read(spark, f"{data_dir}/sf0.001"), scratch + "/batch", max_pages=40)
+    assert same(job.listings().select(*LISTING_COLUMNS), expected.listings.select(*LISTING_COLUMNS))

@@ -25,7 +25,7 @@ from ..operators.extract import extract_cards
 from ..plans.crawl import DEFAULT_MAX_PAGES, Crawl, assemble
 from ..plans.page_jobs import answer_requests
 from ..profile import DEFAULT_PROFILE, SiteProfile
-from ..session import list_children, path_exists, write_table
+from ..session import list_children, path_exists, remove_own_folder, write_table
 from ..sources.captures import TOKEN_COLUMNS, plan_pages
 from .captures import run_stream, table
 
@@ -34,6 +34,22 @@ def _version_folder(root: str, version: int) -> str:
     return f"{root}/v={version:010d}"
 
 
+class _Published:
+    """Output versions one job published in this run; all but the newest two
+    are dropped (readers take the newest committed one)."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root
+        self.versions: list[int] = []
+
+    def committed(self, version: int) -> None:
+        self.versions.append(version)
+        for old in sorted(v for v in set(self.versions) if v < version)[:-1]:
+            remove_own_folder(self.spark, _version_folder(self.root, old))
+            self.versions = [v for v in self.versions if v != old]
+
+
 def latest_output(spark: SparkSession, root: str, marker: str) -> str | None:
     """The newest published output version (its ``marker`` table committed)."""
     done = [name for name in list_children(spark, root)
@@ -129,6 +145,7 @@ class IncrementalListings:
         self.profile = profile
         self.tables = _CaptureTables(spark, state, profile)
         self.output = f"{state}/output"
+        self._published = _Published(spark, self.output)
 
     def on_batch(self, updates: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
@@ -136,6 +153,7 @@ class IncrementalListings:
         crawl = Crawl(self.spark, _version_folder(self.output, version), self.max_pages, True)
         assemble(crawl, self.tables.current_index(self.max_pages), self.tables.current_cards(),
                  self.tables.current_details(), self.tables.current_lookups())
+        self._published.committed(version)
 
     def run(self, max_files_per_trigger: int | None = None, stop_after_batches: int | None = None) -> None:
         run_stream(self.spark, self.source, self.state, ("index", "detail", "lookup"), self.on_batch,
@@ -179,6 +197,7 @@ class WatchlistStream:
         self.state = state
         self.tables = _CaptureTables(spark, state, profile)
         self.output = f"{state}/answers"
+        self._published = _Published(spark, self.output)
 
     def on_batch(self, updates: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
@@ -186,6 +205,7 @@ class WatchlistStream:
         answers = answer_requests(self.tables.current_watch(), self.tables.current_details(),
                                   self.tables.current_lookups())
         write_table(answers, f"{_version_folder(self.output, version)}/answers")
+        self._published.committed(version)
 
     def run(self, max_files_per_trigger: int | None = None, stop_after_batches: int | None = None) -> None:
         run_stream(self.spark, self.source, self.state, ("watch", "detail", "lookup"), self.on_batch,
