@@ -49,9 +49,13 @@ def with_text_columns(df: DataFrame, text_col: str, added: T.StructType,
                       start: Callable[[], Callable[[list[str]], list[pa.Array]]]) -> DataFrame:
     """Append columns computed from a text column; every row stays.
 
+    An existing column of the same name as a new one is replaced.
+
     ``start`` runs once per task and returns a function from texts (null read
     as empty) to one Arrow array per added column."""
     ensure_workers_can_import(df.sparkSession)
+    new_names = {f.name.lower() for f in added.fields}
+    df = df.select(*[c for c in df.columns if c.lower() not in new_names])
     at = df.columns.index(text_col)
     schema = T.StructType(df.schema.fields + added.fields)
     names = [f"c{i}" for i in range(len(schema.fields))]

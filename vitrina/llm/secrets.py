@@ -115,8 +115,10 @@ def redact_secrets(docs: DataFrame, text_col: str = "text", mask: str = "[REDACT
 
         return lambda texts: [pa.array([clean(t) for t in texts], pa.string())]
 
-    names = docs.columns
-    added = with_text_columns(docs, text_col, T.StructType([T.StructField("redacted", T.StringType())]), start)
+    names, new = docs.columns, "redacted"
+    while new in map(str.lower, names):
+        new += "_"
+    added = with_text_columns(docs, text_col, T.StructType([T.StructField(new, T.StringType())]), start)
     added = added.toDF(*[f"c{i}" for i in range(len(names) + 1)])
     at = names.index(text_col)
     return added.select(*[(F.when(F.col(f"c{i}").isNotNull(), F.col(f"c{len(names)}")) if i == at else F.col(f"c{i}"))
