@@ -45,11 +45,15 @@ def ensure_workers_can_import(spark: SparkSession) -> None:
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    Jobs write their tables and cut lineage there, never in a machine-local
-    temporary folder."""
+    Jobs write their tables and cut lineage there. Where it is unset, a session
+    on the local machine gets a temporary folder; on a cluster that is an error,
+    since executors could not read each other's files."""
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         folder = spark.sparkContext.getCheckpointDir()
+    if not folder and spark.sparkContext.master.startswith("local") and "cluster" not in spark.sparkContext.master:
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="vitrina-checkpoints-"))
+        folder = spark.sparkContext.getCheckpointDir()
     if not folder:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: vitrina writes its tables into the "
