@@ -22,6 +22,7 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -191,9 +192,7 @@ def score_texts(docs: DataFrame, training, id_col: str = "doc_id", text_col: str
     texts = blocks.where("texts IS NOT NULL").select(F.col("block").alias("texts_of"), "ids", "training", "texts")
 
     def score(model, chunks):
-        keys, values = model.column("key").to_numpy(), model.column("value").to_numpy()
-        order = np.argsort(keys)
-        keys, values = keys[order], values[order]
+        place, values = pd.Index(model.column("key").to_numpy()), model.column("value").to_numpy()
         out = []
         for chunk in chunks.to_pylist():
             raw = zlib.decompress(chunk["texts"])
@@ -201,9 +200,9 @@ def score_texts(docs: DataFrame, training, id_col: str = "doc_id", text_col: str
             tokens_ = ids.of(raw.split(b" ")[1:])
             ends = np.flatnonzero(tokens_ == ids[b"\n"])
             starts = np.concatenate([[0], ends[:-1] + 1])
-            word = values[np.searchsorted(keys, _word_keys(ids))][tokens_]
+            word = values[place.get_indexer(_word_keys(ids))][tokens_]
             codes = grams(raw)
-            logs = values[np.searchsorted(keys, codes)]
+            logs = values[place.get_indexer(codes)]
             first = np.concatenate([[0], np.flatnonzero((codes & 255) == _END)[:-1] + 1])
             out.append(pa.table({
                 "id": pa.array(chunk["ids"], pa.int64()), "training": pa.array(chunk["training"], pa.bool_()),
