@@ -186,7 +186,8 @@ def find_links(docs: DataFrame, rows: DataFrame, text_col: str) -> tuple[DataFra
             .withColumn("own", F.col("n") - F.col("m")).where(F.col("own") <= spare).drop("m", "n"))
     rarest = Window.partitionBy("node").orderBy("sets", "code")
     around = stored(common.join(able, "node").withColumn("place", F.row_number().over(rarest))
-                    .where(F.col("place") + F.col("own") <= spare + 1).select("code", "node", "n", "own", "spread"), "rare-shingles")
+                    .withColumn("place", F.col("place") + F.col("own")).where(F.col("place") <= spare + 1)
+                    .select("code", "node", "n", "place", "spread"), "rare-shingles")
     centre = around.groupBy("code").agg(F.max(F.struct("spread", "node", "n")).alias("c"), F.count("*").alias("m")).where("m > 1")
     centre = stored(centre.select("code", F.col("c.node").alias("centre"), F.col("c.n").alias("centre_n")), "centres")
     sized = lambda a, b: (100 * F.least(a, b) >= PERCENT * F.greatest(a, b))
@@ -194,15 +195,18 @@ def find_links(docs: DataFrame, rows: DataFrame, text_col: str) -> tuple[DataFra
              .select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct())
     links = _confirm(stars, sets)
     roots = connected_components(links)
-    placed = (around.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")).drop("spread"))
     middle = centre.join(roots.withColumnRenamed("node", "centre"), "centre", "left").select(
         "code", F.coalesce("root", "centre").alias("centre_root"))
-    apart = placed.join(middle, "code").where("root != centre_root").drop("centre_root")
-    other = placed.select("code", *[F.col(c).alias(f"{c}2") for c in ("node", "n", "own", "root")])
-    most = F.least(F.col("n") - F.col("own"), F.col("n2") - F.col("own2"))
-    rest = (apart.join(other, "code").where((F.col("root") != F.col("root2"))
-                                            & (100 * most >= PERCENT * (F.col("n") + F.col("n2") - most)))
-            .select(F.least("node", "node2").alias("a"), F.greatest("node", "node2").alias("b")).distinct())
+    placed = stored(around.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")).join(middle, "code")
+                    .select("code", "node", "n", "place", "root", (F.col("root") != F.col("centre_root")).alias("apart")), "placed")
+    # If this is the first shingle in order that two sets share, they share no more than what either has from here on.
+    most = F.least(F.col("n") - F.col("place"), F.col("n2") - F.col("place2")) + 1
+    other = placed.select("code", *[F.col(c).alias(f"{c}2") for c in ("node", "n", "place", "root", "apart")])
+    rest = (placed.where("apart").join(other, "code")
+            .where((F.col("root") != F.col("root2")) & (~F.col("apart2") | (F.col("node") < F.col("node2")))
+                   & (100 * most >= PERCENT * (F.col("n") + F.col("n2") - most)))
+            .select(F.least("node", "node2").alias("a"), F.greatest("node", "node2").alias("b")))
+    rest = rest.distinct()
     return nodes, links.unionByName(_confirm(rest, sets))
 
 
