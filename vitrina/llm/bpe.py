@@ -37,8 +37,8 @@ from vitrina.session import ensure_workers_can_import
 
 #: Words that the automaton holds at most; the others are merged when met.
 LEXICON_WORDS = 1 << 18
-#: Chunks whose ids a task remembers before it starts over.
-REMEMBERED = 300_000
+#: Chunks whose ids a Python worker remembers before it starts over, some 300 MB.
+REMEMBERED = 800_000
 
 #: Unicode white space, which separates chunks.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -231,6 +231,17 @@ class Encoder:
         return b"".join(map(self.vocabulary.tokens.__getitem__, ids)).decode("utf-8", "replace")
 
 
+_ENCODERS: dict[str, Encoder] = {}
+
+
+def worker_encoder(lexicon: str, vocabulary) -> Encoder:
+    """This Python worker's encoder, with the chunks that its earlier tasks met."""
+    if lexicon not in _ENCODERS:
+        _ENCODERS.clear()
+        _ENCODERS[lexicon] = Encoder(vocabulary.value, Lexicon(SparkFiles.get(lexicon)))
+    return _ENCODERS[lexicon]
+
+
 def frequent_words(docs: DataFrame, text_col: str, limit: int) -> list[str]:
     """The corpus' most frequent words, counted over all texts; ties by word."""
     ensure_workers_can_import(docs.sparkSession)
@@ -284,7 +295,7 @@ def encode_texts(docs: DataFrame, text_col: str = "text", tokenizer: str | None
     fields += [T.StructField("token_ids", T.ArrayType(T.IntegerType()))] if keep_ids else []
 
     def start():
-        encoder = Encoder(shared.value, Lexicon(SparkFiles.get(name)))
+        encoder = worker_encoder(name, shared)
 
         def run(texts: list[str]) -> list[pa.Array]:
             n, ids_sha, text_sha, kept = [], [], [], []
