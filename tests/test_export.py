@@ -3,6 +3,7 @@ awkward values (quotes, commas, CR and LF, letters such as ə and ş, leading
 zeros), checked by exact round trips."""
 
 import csv
+import glob
 import io
 import json
 import os
@@ -102,7 +103,7 @@ def test_csv_round_trip(spark, listings, scratch):
     assert records == expected
     raw = "".join(open(os.path.join(out, n), encoding="utf-8", newline="").read() for n in parts)
     assert '"say ""hi"", ok"' in raw and '"ə\r\nş"' in raw and " lead\ttrail ," in raw
-    back = export.read_csv_records(spark, out, scratch + "/cr").orderBy("row_no").collect()
+    back = export.read_csv_records(spark, out, scratch + "/cr", len(keys)).orderBy("row_no").collect()
     assert back[0].cells == keys and [r.cells for r in back[1:]] == expected
 
 
@@ -120,3 +121,29 @@ def test_number_rows_is_consecutive_under_skew(spark, scratch):
     got = number_rows(df, ["page_no", "card_pos"], "row_no", scratch + "/n").orderBy("row_no").collect()
     assert [r.row_no for r in got] == list(range(len(rows)))
     assert [(r.page_no, r.card_pos) for r in got] == sorted(rows)
+
+
+def test_line_separators_of_other_alphabets_survive_json(spark):
+    # Made-up values that hold characters which regular expressions take for line ends.
+    values = ["a\u0085b", "a b", "a b", "a\nb", '"', None]
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    texts = [r.j for r in df.select(export.json_string(df["v"]).alias("j")).collect()]
+    assert [json.loads(t) for t in texts] == values
+
+
+def test_more_columns_than_the_reader_expects_by_default(spark, scratch):
+    n = 21_000
+    columns = spark.range(n).selectExpr("cast(id as int) AS col_pos", "concat('label ', id) AS key")
+    wide = spark.range(2).selectExpr("id AS page_no", "0 AS card_pos", f"transform(sequence(1, {n}), i -> cast(i as string)) AS cells")
+    assert export.write_csv(wide, columns, scratch + "/csv")
+    back = spark.read.options(header=False, maxColumns=n).csv(scratch + "/csv")
+    assert len(back.columns) == n
+    assert "label 20999" in open(sorted(glob.glob(scratch + "/csv/part-*"))[0], encoding="utf-8").readline()
+
+
+def test_an_export_without_listings_replaces_an_earlier_csv(spark, listings, scratch):
+    cols = export.discover_columns(listings, scratch + "/c")
+    wide = export.pivot_wide(listings, cols)
+    assert export.write_csv(wide, cols, scratch + "/csv")
+    assert not export.write_csv(wide.limit(0), cols, scratch + "/csv")
+    assert spark.read.text(scratch + "/csv").count() == 0

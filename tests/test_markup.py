@@ -1,7 +1,9 @@
 """The page reader on hand-written markup: class matching, text, labels,
 contact block, links."""
 
-from vitrina.functions.markup import parse
+import pytest
+
+from vitrina.functions.markup import MarkupError, parse
 from vitrina.functions.pages import card_records, detail_record, label_pairs, page_links
 from vitrina.functions.urls import resolve
 from vitrina.profile import DEFAULT_PROFILE as P
@@ -135,3 +137,14 @@ def test_foreign_links_resolve_against_the_page():
     assert [(l["href"], l["resolved"]) for l in links] == [
         ("/p", "https://site.example/p"), ("q?x=1#f", "https://site.example/dir/q?x=1#f")]
     assert page_links('<a href="/p">1</a>', None)[0]["resolved"] is None
+
+
+def test_references_that_cannot_be_encoded_become_replacement_characters():
+    # Made-up title with an emoji written as two surrogate references.
+    text = parse("<b>a&#55357;&#56832;</b>").text()
+    assert text == "a��" and text.encode("utf-8")
+
+
+def test_a_reference_of_thousands_of_digits_is_a_markup_error():
+    with pytest.raises(MarkupError):
+        parse("<b>&#" + "9" * 5000 + ";</b>")

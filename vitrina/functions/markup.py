@@ -19,7 +19,6 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_right
-from html.entities import html5
 from html.parser import HTMLParser
 
 # Elements that never have content and close as soon as they open.
@@ -61,15 +60,14 @@ _NON_WHITESPACE = re.compile(r"\S+")
 _NODE_WRAPPERS = {
     "comment": ("<!--", "-->"),
     "cdata": ("<![CDATA[", "]]>"),
-    "doctype": ("<!DOCTYPE ", ">\n"),
-    "decl": ("<?", "?>"),
-    "pi": ("<?", ">"),
+    "declaration": ("<!", ">"),
+    "instruction": ("<?", ">"),
 }
 
 
 class Text:
     """A string node. ``kind`` is 'text', a special container name, or one of
-    'comment', 'cdata', 'doctype', 'decl', 'pi'."""
+    'comment', 'cdata', 'declaration', 'instruction'."""
 
     __slots__ = ("data", "kind", "parent")
 
@@ -239,134 +237,93 @@ def _attribute_markup(attrs: dict) -> str:
     return (" " + " ".join(parts)) if parts else ""
 
 
-class _TreeBuilder(HTMLParser):
+class _Open:
+    """An element that is still open, with what its text inherits."""
+
+    __slots__ = ("element", "text_kind", "keeps_space")
+
+    def __init__(self, element: Element, text_kind: str, keeps_space: bool):
+        self.element = element
+        self.text_kind = text_kind
+        self.keeps_space = keeps_space
+
+
+class _PageReader(HTMLParser):
+    """Builds the tree. Only elements that can have content are ever open;
+    void and self-closed ones are leaves, so their end tags match nothing."""
+
     def __init__(self):
-        super().__init__(convert_charrefs=False)
-        self.index: dict[str, list[Element]] = {}
-        self.rank = 0
-        self.root = Element("[document]", {}, None, 0, self.index)
-        self.stack = [self.root]
-        self.open_counts: dict[str, int] = {}
-        self.pending: list[str] = []
-        self.closed_voids: list[str] = []
-        self.preserving = 0
-        self.containers: list[str] = []
+        super().__init__(convert_charrefs=True)
+        self.count = 0
+        self.root = Element("[document]", {}, None, 0, {})
+        self.open = [_Open(self.root, "text", False)]
+        self.text: list[str] = []
 
     def updatepos(self, i, j):
-        # The tree never asks for line and column positions, so the
-        # tokenizer's newline counting is skipped.
+        # Line and column positions are never asked for.
         return j
 
-    # -- text --------------------------------------------------------------
-
-    def flush(self, kind: str = "text"):
-        if not self.pending:
-            return
-        data = "".join(self.pending)
-        self.pending = []
-        if not data.strip(ASCII_SPACES) and not self.preserving:
-            data = "\n" if "\n" in data else " "
-        if kind == "text" and self.containers:
-            kind = self.containers[-1]
-        parent = self.stack[-1]
+    def add_text(self):
+        """Turn the text read since the last tag into one node."""
+        if self.text:
+            data, top = "".join(self.text), self.open[-1]
+            self.text = []
+            if not top.keeps_space and not data.strip(ASCII_SPACES):
+                data = "\n" if "\n" in data else " "
+            top.element.children.append(Text(data, top.text_kind, top.element))
+
+    def add_note(self, kind: str, data: str):
+        self.add_text()
+        parent = self.open[-1].element
         parent.children.append(Text(data, kind, parent))
 
+    def add_element(self, tag: str, attrs: list, leaf: bool):
+        self.add_text()
+        top = self.open[-1]
+        listed = TOKEN_LIST_ATTRIBUTES["*"] + TOKEN_LIST_ATTRIBUTES.get(tag, ())
+        values = {k: _NON_WHITESPACE.findall(v or "") if k in listed else v or "" for k, v in attrs}
+        self.count += 1
+        element = Element(tag, values, top.element, self.count, self.root.index)
+        top.element.children.append(element)
+        self.root.index.setdefault(tag, []).append(element)
+        if not leaf:
+            self.open.append(_Open(element, tag if tag in SPECIAL_TEXT_CONTAINERS else top.text_kind,
+                                   top.keeps_space or tag in PRESERVE_WHITESPACE))
+
+    def close_down_to(self, depth: int):
+        self.add_text()
+        for closed in self.open[depth:]:
+            closed.element.end = self.count
+        del self.open[depth:]
+
     def handle_data(self, data):
-        self.pending.append(data)
-
-    def handle_entityref(self, name):
-        char = html5.get(name + ";") or html5.get(name)
-        self.pending.append(char if char is not None else "&" + name)
-
-    def handle_charref(self, name):
-        if name[:1] in ("x", "X"):
-            code = int(name.lstrip("xX"), 16)
-        else:
-            code = int(name)
-        data = None
-        if code < 256:
-            try:
-                data = bytearray([code]).decode("windows-1252")
-            except UnicodeDecodeError:
-                pass
-        if not data:
-            try:
-                data = chr(code)
-            except (ValueError, OverflowError):
-                pass
-        self.pending.append(data or "\N{REPLACEMENT CHARACTER}")
-
-    def _special(self, data: str, kind: str):
-        self.flush()
-        self.pending.append(data)
-        self.flush(kind)
+        self.text.append(data)
+
+    def handle_starttag(self, tag, attrs):
+        self.add_element(tag, attrs, tag in VOID_ELEMENTS)
+
+    def handle_startendtag(self, tag, attrs):
+        self.add_element(tag, attrs, True)
+
+    def handle_endtag(self, tag):
+        for depth in range(len(self.open) - 1, 0, -1):
+            if self.open[depth].element.name == tag:
+                self.close_down_to(depth)
+                return
+        self.add_text()
 
     def handle_comment(self, data):
-        self._special(data, "comment")
+        self.add_note("comment", data)
 
-    def handle_decl(self, data):
-        self._special(data[len("DOCTYPE "):] if data.startswith("DOCTYPE ") else data, "doctype")
+    def handle_decl(self, decl):
+        self.add_note("declaration", decl)
 
     def unknown_decl(self, data):
-        if data.upper().startswith("CDATA["):
-            self._special(data[len("CDATA["):], "cdata")
-        else:
-            self._special(data, "decl")
+        marked = data[:6].upper() == "CDATA["
+        self.add_note("cdata" if marked else "declaration", data[6:] if marked else data)
 
     def handle_pi(self, data):
-        self._special(data, "pi")
-
-    # -- tags ----------------------------------------------------------------
-
-    def handle_starttag(self, tag, attrs, close_void=True):
-        self.flush()
-        values: dict = {}
-        token_attrs = TOKEN_LIST_ATTRIBUTES["*"] + TOKEN_LIST_ATTRIBUTES.get(tag, ())
-        for key, value in attrs:
-            values[key] = "" if value is None else value
-        for key in token_attrs:
-            if key in values:
-                values[key] = _NON_WHITESPACE.findall(values[key])
-        parent = self.stack[-1]
-        self.rank += 1
-        element = Element(tag, values, parent, self.rank, self.index)
-        parent.children.append(element)
-        self.index.setdefault(tag, []).append(element)
-        self.stack.append(element)
-        self.open_counts[tag] = self.open_counts.get(tag, 0) + 1
-        if tag in PRESERVE_WHITESPACE:
-            self.preserving += 1
-        if tag in SPECIAL_TEXT_CONTAINERS:
-            self.containers.append(tag)
-        if close_void and tag in VOID_ELEMENTS:
-            self.handle_endtag(tag, check_closed_voids=False)
-            self.closed_voids.append(tag)
-
-    def handle_startendtag(self, tag, attrs):
-        self.handle_starttag(tag, attrs, close_void=False)
-        self.handle_endtag(tag)
-
-    def handle_endtag(self, tag, check_closed_voids=True):
-        if check_closed_voids and tag in self.closed_voids:
-            self.closed_voids.remove(tag)
-            return
-        self.flush()
-        if not self.open_counts.get(tag):
-            return
-        while len(self.stack) > 1:
-            element = self.close_top()
-            if element.name == tag:
-                break
-
-    def close_top(self) -> Element:
-        element = self.stack.pop()
-        element.end = self.rank
-        self.open_counts[element.name] -= 1
-        if element.name in PRESERVE_WHITESPACE:
-            self.preserving -= 1
-        if element.name in SPECIAL_TEXT_CONTAINERS:
-            self.containers.pop()
-        return element
+        self.add_note("instruction", data)
 
 
 class MarkupError(ValueError):
@@ -375,14 +332,11 @@ class MarkupError(ValueError):
 
 def parse(markup: str) -> Element:
     """Parse markup into a tree rooted at a '[document]' element."""
-    builder = _TreeBuilder()
+    reader = _PageReader()
     try:
-        builder.feed(markup)
-        builder.close()
-    except AssertionError as exc:
+        reader.feed(markup)
+        reader.close()
+    except (AssertionError, ValueError) as exc:
         raise MarkupError(str(exc)) from exc
-    builder.flush()
-    while len(builder.stack) > 1:
-        builder.close_top()
-    builder.root.end = builder.rank
-    return builder.root
+    reader.close_down_to(0)
+    return reader.root

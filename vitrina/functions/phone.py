@@ -12,18 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# from_json keeps the last value of a repeated key; VARIANT members keep the
-# JSON type, which tells the number 1 from the string "1".
-_FIELDS_SCHEMA = "ok VARIANT, tel VARIANT"
-
-
-def _is_object(body: Column) -> Column:
-    # json_object_keys is null for anything but a JSON object.
-    return F.json_object_keys(body).isNotNull()
-
-
-def lookup_fields(body: Column) -> Column:
-    return F.from_json(body, _FIELDS_SCHEMA)
+# A strict parser takes a body for one object exactly when it is the only item
+# of a list. VARIANT tells the number 1 from the string "1"; a member read as
+# STRING is a JSON string's own value, or another value's JSON text.
+_LIST_SCHEMA = "array<struct<ok: variant, tel: string>>"
 
 
 def ok_is_one(ok: Column) -> Column:
@@ -32,20 +24,14 @@ def ok_is_one(ok: Column) -> Column:
     return F.coalesce(one, F.lit(False))
 
 
-def tel_text(tel: Column) -> Column:
-    kind = F.schema_of_variant(tel)
-    return (F.when(tel.isNull() | (kind == F.lit("VOID")), F.lit(None).cast("string"))
-            .when(kind == F.lit("STRING"), F.try_variant_get(tel, "$", "string"))
-            .otherwise(F.to_json(tel)))
-
-
 def decode(body: Column) -> tuple[Column, Column]:
     """(phone, failure reason) of a usable lookup body; the reason is null
     when a phone is returned or ok equals 1 without a tel."""
-    fields = lookup_fields(body)
-    is_object = _is_object(body)
+    items = F.from_json(F.concat(F.lit("["), body, F.lit("]")), _LIST_SCHEMA, {"allowSingleQuotes": "false"})
+    is_object = F.coalesce((F.size(items) == 1) & F.get(items, F.lit(0)).isNotNull(), F.lit(False))
+    fields = F.get(items, F.lit(0))
     good = is_object & ok_is_one(fields["ok"])
-    phone = F.when(good, tel_text(fields["tel"]))
+    phone = F.when(good, fields["tel"])
     reason = (F.when(~is_object, F.lit("body is not a JSON object"))
               .when(~ok_is_one(fields["ok"]), F.lit("ok is not 1")))
     return phone, reason

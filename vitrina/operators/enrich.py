@@ -63,20 +63,20 @@ def join_details(cards: DataFrame, details: DataFrame) -> DataFrame:
 
 
 def join_phone(joined: DataFrame, lookups: DataFrame) -> DataFrame:
-    """Left join of the decoded standing lookup on the page token (id exact,
-    t, h and rf null-safe). Never adds or drops rows: lookups are unique per
-    token. ``phone`` is null when no lookup was due or none was usable."""
+    """Add the decoded standing lookup on the page token (id exact, t, h and rf
+    null-safe). Never adds or drops rows: lookups are unique per token.
+    ``phone`` is null when no lookup was due or none was usable.
+
+    Rows without a due lookup, which share the null token, skip the join."""
     lk = lookups.select(*[F.col(c).alias("lk_" + c) for c in TOKEN_COLUMNS],
-                        F.col("phone").alias("lk_phone"))
-    due = token_due()
-    cond = (due & (F.col("ajax_data.id") == F.col("lk_id"))
+                        F.col("phone").alias("lookup_phone"))
+    marked = joined.withColumn("phone_attempted", F.coalesce(token_due(), F.lit(False)))
+    cond = ((F.col("ajax_data.id") == F.col("lk_id"))
             & F.col("ajax_data.t").eqNullSafe(F.col("lk_t"))
             & F.col("ajax_data.h").eqNullSafe(F.col("lk_h"))
             & F.col("ajax_data.rf").eqNullSafe(F.col("lk_rf")))
-    out = joined.join(lk, cond, "left")
-    return (out.withColumn("phone_attempted", due)
-            .withColumn("lookup_phone", F.when(due, F.col("lk_phone")))
-            .drop(*["lk_" + c for c in TOKEN_COLUMNS], "lk_phone"))
+    due = marked.where("phone_attempted").join(lk, cond, "left").drop(*["lk_" + c for c in TOKEN_COLUMNS])
+    return due.unionByName(marked.where("NOT phone_attempted").withColumn("lookup_phone", F.lit(None).cast("string")))
 
 
 def _label(key: str) -> Column:
@@ -130,11 +130,16 @@ def overlay(enriched: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     ).select(*LISTING_COLUMNS, *extra)
 
 
-def value_of(key: Column) -> Column:
+def with_labels(build) -> Column:
+    """``build(labels)`` with the row's label map, which is built once per row
+    even if the result looks many keys up in it."""
+    return F.get(F.transform(F.array(F.map_from_entries("attributes")), build), F.lit(0))
+
+
+def value_of(key: Column, labels: Column) -> Column:
     """The exported value of a key of a listing row: the column of that name
     for value columns, else the label of that name."""
-    amap = F.map_from_entries(F.col("attributes"))
-    expr = F.try_element_at(amap, key)
+    expr = F.try_element_at(labels, key)
     for k in reversed(VALUE_COLUMNS):
         expr = F.when(key == F.lit(k), F.col(k)).otherwise(expr)
     return expr
@@ -159,6 +164,6 @@ def overlay_sources(enriched: DataFrame) -> DataFrame:
               .when(k.isin(*CARD_KEYS), F.lit("card"))
               .when(k.isin(*HEADER_KEYS), F.lit("header"))
               .otherwise(F.lit("label")))
-    value = F.when(k == "ajax_data", F.lit(None).cast("string")).otherwise(value_of(k))
+    value = F.when(k == "ajax_data", F.lit(None).cast("string")).otherwise(value_of(k, F.map_from_entries("attributes")))
     return exploded.select("page_no", "card_pos", F.col("key_pos").cast("int"), "key",
                            source.alias("source"), value.alias("value"))

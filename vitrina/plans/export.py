@@ -12,12 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.enrich import value_of
+from ..operators.enrich import value_of, with_labels
 from ..operators.ordering import number_rows
-from ..session import is_small, write_table
-
-# Wider exports than this are refused: the key list travels with the plan.
-MAX_COLUMNS = 100_000
+from ..session import is_small, path_exists, write_table
 
 _ORDER = ["page_no", "card_pos"]
 
@@ -33,15 +30,9 @@ def discover_columns(listings: DataFrame, work_folder: str) -> DataFrame:
 
 
 def key_list(columns: DataFrame) -> Column:
-    """Scalar: the discovered keys in col_pos order, checked against MAX_COLUMNS."""
+    """Scalar: the discovered keys in col_pos order."""
     ordered = F.transform(F.sort_array(F.collect_list(F.struct("col_pos", "key"))), lambda s: s["key"])
-    checked = F.when(F.size(ordered) <= MAX_COLUMNS, ordered).otherwise(
-        F.raise_error(F.lit(f"export has more than {MAX_COLUMNS} columns")).cast("array<string>"))
-    return columns.agg(F.coalesce(checked, F.array().cast("array<string>"))).scalar()
-
-
-def exported_value(key: Column) -> Column:
-    return value_of(key)
+    return columns.agg(F.coalesce(ordered, F.array().cast("array<string>"))).scalar()
 
 
 def pivot_wide(listings: DataFrame, columns: DataFrame) -> DataFrame:
@@ -50,22 +41,24 @@ def pivot_wide(listings: DataFrame, columns: DataFrame) -> DataFrame:
     shuffle."""
     # A subquery may not sit inside a lambda: bind the key list to a column first.
     with_keys = listings.withColumn("_keys", key_list(columns))
-    cells = F.transform(F.col("_keys"),
-                        lambda k: F.when(F.array_contains(F.col("field_order"), k), exported_value(k)))
+    cells = with_labels(lambda labels: F.transform(
+        F.col("_keys"), lambda k: F.when(F.array_contains(F.col("field_order"), k), value_of(k, labels))))
     return with_keys.select(*_ORDER, cells.alias("cells"))
 
 
 def flat_projection(listings: DataFrame) -> DataFrame:
     """Long form without the token: (page_no, card_pos, key_pos, key, value)."""
     keys = F.filter(F.col("field_order"), lambda k: k != F.lit("ajax_data"))
-    exploded = listings.select("*", F.posexplode(keys).alias("key_pos", "key"))
-    return exploded.select(*_ORDER, F.col("key_pos").cast("int"), "key",
-                           exported_value(F.col("key")).alias("value"))
+    pairs = with_labels(lambda labels: F.transform(
+        keys, lambda k: F.struct(k.alias("key"), value_of(k, labels).alias("value"))))
+    exploded = listings.select(*_ORDER, F.posexplode(pairs).alias("key_pos", "pair"))
+    return exploded.select(*_ORDER, F.col("key_pos").cast("int"), "pair.key", "pair.value")
 
 
 def json_string(col: Column) -> Column:
     """The JSON text of a string column (``null`` for null)."""
-    return F.regexp_extract(F.to_json(F.array(col)), r"^\[(.*)\]$", 1)
+    listed = F.to_json(F.array(col))
+    return listed.substr(F.lit(2), F.length(listed) - 2)
 
 
 def json_record() -> Column:
@@ -74,11 +67,12 @@ def json_record() -> Column:
     object with id, t, h, rf in that order."""
     token = F.to_json(F.col("ajax_data"), {"ignoreNullFields": "false"})
 
-    def member(k: Column) -> Column:
-        value = F.when(k == F.lit("ajax_data"), token).otherwise(json_string(exported_value(k)))
+    def member(k: Column, labels: Column) -> Column:
+        value = F.when(k == F.lit("ajax_data"), token).otherwise(json_string(value_of(k, labels)))
         return F.concat(json_string(k), F.lit(":"), value)
 
-    return F.concat(F.lit("{"), F.array_join(F.transform(F.col("field_order"), member), ","), F.lit("}"))
+    members = with_labels(lambda labels: F.transform(F.col("field_order"), lambda k: member(k, labels)))
+    return F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}"))
 
 
 def _ordered_lines(df: DataFrame, line: Column, header: Column | None = None) -> DataFrame:
@@ -111,12 +105,17 @@ def csv_cell(value: Column) -> Column:
 
 def write_csv(wide: DataFrame, columns: DataFrame, folder: str) -> bool:
     """Write the wide table as CSV with a header starting every file.
-    Returns False and writes nothing when there are no listings."""
+    Without listings there is no CSV: returns False, and an earlier export in
+    the folder is overwritten by an empty one."""
+    line = F.array_join(F.transform(F.col("cells"), csv_cell), ",")
     if wide.isEmpty():
+        if path_exists(wide.sparkSession, folder):
+            wide.limit(0).select(line.alias("value")).write.mode("overwrite").text(folder)
         return False
-    header = F.array_join(F.transform(F.col("_keys"), csv_cell), ",")
-    line = F.array_join(F.transform(F.col("cells"), csv_cell), ",")
-    _ordered_lines(wide.withColumn("_keys", key_list(columns)), line, header).write.mode("overwrite").text(folder)
+    # The header is one value of the plan, added after the sort, not a column of each shuffled row.
+    names = F.transform(F.sort_array(F.collect_list(F.struct("col_pos", "key"))), lambda s: csv_cell(s["key"]))
+    header = columns.agg(F.array_join(names, ",")).scalar()
+    _ordered_lines(wide, line, header).write.mode("overwrite").text(folder)
     return True
 
 
@@ -129,7 +128,7 @@ def read_json_lines(spark, folder: str, work_folder: str) -> DataFrame:
     return numbered.select("line_no", "record")
 
 
-def read_csv_records(spark, folder: str, work_folder: str) -> DataFrame:
+def read_csv_records(spark, folder: str, work_folder: str, n_columns: int) -> DataFrame:
     """(row_no, cells): row 0 is the header, then the records of all files
     in file-name order with their headers removed; null reads as ''.
 
@@ -137,7 +136,8 @@ def read_csv_records(spark, folder: str, work_folder: str) -> DataFrame:
     smallest ``seq`` of that file; the per-file minimum (one row per file)
     marks the headers without shuffling the records."""
     raw = (spark.read.options(header=False, multiLine=True, quote='"', escape='"',
-                              ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+                              ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
+                              maxColumns=max(1, n_columns))
            .csv(folder))
     cells = F.array(*[F.coalesce(F.col(c), F.lit("")) for c in raw.columns])
     write_table(raw.select(F.col("_metadata.file_name").alias("file"),

@@ -50,7 +50,7 @@ def sink_csv(spark: SparkSession, folder: str, max_pages: int | None = DEFAULT_M
     out = f"{run.folder}/csv"
     if not export.write_csv(wide, columns, out):
         return spark.createDataFrame([], CSV_ROWS)
-    return export.read_csv_records(spark, out, f"{run.folder}/csv_rows")
+    return export.read_csv_records(spark, out, f"{run.folder}/csv_rows", columns.count())
 
 
 def full_export_run(spark: SparkSession, folder: str, max_pages: int | None = FULL_EXPORT_PAGES,

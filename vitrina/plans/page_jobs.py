@@ -11,7 +11,7 @@ from ..operators.cards import card_fields as clean_card_fields
 from ..operators.cards import is_linked
 from ..operators.details import RECORD_COLUMNS, detail_records as public_records
 from ..operators.details import parse_details, token_due
-from ..operators.enrich import decoded_lookups
+from ..operators.enrich import decoded_lookups, join_phone
 from ..operators.extract import extract_cards as card_pass
 from ..plans.crawl import DEFAULT_MAX_PAGES, resolve_max_pages
 from ..profile import DEFAULT_PROFILE, SiteProfile
@@ -326,18 +326,12 @@ def answer_requests(watchlist: DataFrame, details: DataFrame, lookups: DataFrame
     found = F.coalesce(F.col("yields"), F.lit(False))
     rec = details.select("url", "yields", *RECORD_COLUMNS)
     joined = watchlist.select("request_id", "url").join(rec, "url", "left")
-    due = found & token_due()
-    lk = lookups.select(*[F.col(c).alias("lk_" + c) for c in TOKEN_COLUMNS], F.col("phone").alias("lk_phone"))
-    cond = (due & (F.col("ajax_data.id") == F.col("lk_id"))
-            & F.col("ajax_data.t").eqNullSafe(F.col("lk_t"))
-            & F.col("ajax_data.h").eqNullSafe(F.col("lk_h"))
-            & F.col("ajax_data.rf").eqNullSafe(F.col("lk_rf")))
-    answered = joined.join(lk, cond, "left")
+    answered = join_phone(joined.withColumn("ajax_data", F.when(found, F.col("ajax_data"))), lookups)
     return answered.select(
         "request_id", "url", found.alias("found"),
         *[F.when(found, F.col(c)).alias(c) for c in
           ["listing_code", "full_title", "attributes", "description", "contact_name", "date", "images",
            "ajax_data"]],
-        F.when(due, F.col("lk_phone")).alias("phone"),
-        due.alias("phone_attempted"),
+        F.col("lookup_phone").alias("phone"),
+        "phone_attempted",
     )
