@@ -102,9 +102,11 @@ def phrase_places(words: list[str], phrases: dict[str, str]) -> list[tuple[int,
     """Word number and label of every place where a phrase's words follow each other."""
     joined, out = f" {' '.join(words)} ", []
     for phrase, label in phrases.items():
+        number = counted = 0
         at = joined.find(f" {phrase} ")
         while at >= 0:
-            out.append((joined.count(" ", 0, at), label))
+            number, counted = number + joined.count(" ", counted, at), at
+            out.append((number, label))
             at = joined.find(f" {phrase} ", at + 1)
     return out
 

@@ -71,9 +71,11 @@ def find_spans(text: str, allowed: re.Pattern) -> list[tuple[str, int, int]]:
     spans = [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= 8]
     spans += [("access", *m.span()) for m in ACCESS.finditer(text) if m.end() - m.start() >= 16]
     spans += [("hex", *m.span()) for m in HEX.finditer(text)]
-    named = list(spans)
+    named, at = sorted((s, e) for _, s, e in spans), 0
     for m in CANDIDATE.finditer(text):
-        if allowed.fullmatch(m[0]) or any(s < m.end() and m.start() < e for _, s, e in named):
+        while at < len(named) and named[at][1] <= m.start():
+            at += 1
+        if at < len(named) and named[at][0] < m.end() or allowed.fullmatch(m[0]):
             continue
         kind, _, bits = next(c for c in CLASSES if c[1].fullmatch(m[0]))
         spans += [(kind, m.start() + s, m.start() + e) for s, e in random_stretches(m[0], bits)]
