@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from handmade import BASE, small_site
 from vitrina.plans.crawl import run_crawl
-from vitrina.sources.captures import Captures
+from vitrina.session import filter_then_reduce, list_children
+from vitrina.sources.captures import Captures, standing_detail_pages
 
 
 @pytest.fixture(scope="module")
@@ -123,3 +124,18 @@ def test_site_page_counts_add_up(spark, data_dir):
     total = counts.agg(F.sum("listings")).first()[0]
     assert total == listing_jobs.site_listings(spark, folder).count()
     assert counts.where(~F.col("fetched") & (F.col("linked_cards") > 0)).isEmpty()
+
+
+def test_crawl_computes_no_table_after_the_last_one_asked_for(site, spark, scratch):
+    folder, stopped, _ = site
+    short = run_crawl(spark, Captures.read(spark, folder), scratch + "/short", max_pages=3, until="pages")
+    assert sorted(short.pages.collect()) == sorted(stopped.pages.collect())
+    assert not {"lookups", "listings", "rejects"} & set(list_children(spark, short.folder))
+
+
+def test_large_key_sets_filter_alike(spark, site):
+    captures = Captures.read(spark, site[0])
+    keys = spark.createDataFrame([(BASE + "/a-1.html",), (BASE + "/none",)], "url string")
+    small, large = (filter_then_reduce(captures.detail_pages, keys, ["url"], standing_detail_pages, limit=n)
+                    for n in (1 << 20, 0))
+    assert small.count() == 1 and small.collect() == large.collect()

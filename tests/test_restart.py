@@ -5,6 +5,7 @@ end with the batch results over the whole tables."""
 import pytest
 from pyspark.sql import functions as F
 
+from handmade import BASE, at, card, detail, write_tables
 from vitrina.operators.enrich import LISTING_COLUMNS
 from vitrina.plans import page_jobs
 from vitrina.plans.crawl import run_crawl
@@ -73,21 +74,34 @@ def test_detail_stream_and_watchlist_stream(spark, data_dir, feed, scratch):
     assert same(watch.answers(), page_jobs.listings_by_url(spark, f"{data_dir}/sf0.001"))
 
 
-def test_resumable_crawl_commits_page_blocks(spark, data_dir, scratch):
+@pytest.mark.parametrize("max_pages, per_commit", [(10, 1), (None, 50)])
+def test_resumable_crawl_reads_captures_once(spark, data_dir, scratch, max_pages, per_commit):
     folder = f"{data_dir}/sf0.001"
-    job = ResumableCrawl(spark, folder, scratch + "/r", max_pages=10, pages_per_commit=3)
-    job.run(stop_after_commits=1)
-    assert job.last_committed_page() == 2
-    ResumableCrawl(spark, folder, scratch + "/r", max_pages=10, pages_per_commit=3).run(stop_after_commits=2)
-    ResumableCrawl(spark, folder, scratch + "/r", max_pages=10, pages_per_commit=3).run()
-    commits = job.commits()
-    assert [c["first_page"] for c in commits] == sorted({c["first_page"] for c in commits})
-    expected = run_crawl(spark, Captures.read(spark, folder), scratch + "/batch", max_pages=10)
-    assert same(job.listings().select(*LISTING_COLUMNS), expected.listings.select(*LISTING_COLUMNS))
+    first = ResumableCrawl(spark, folder, scratch + "/r", max_pages, per_commit)
+    first.run(stop_after_commits=2)
+    assert first.last_committed_page() == 2 * per_commit - 1 or first.commits()[-1]["stopped"]
+    again = ResumableCrawl(spark, scratch + "/no-captures-here", scratch + "/r", max_pages, per_commit)
+    again.run(stop_after_commits=1)
+    again.run()
+    expected = run_crawl(spark, Captures.read(spark, folder), scratch + "/batch", max_pages=max_pages)
+    assert same(again.listings().select(*LISTING_COLUMNS), expected.listings.select(*LISTING_COLUMNS))
+    assert same(again.rejects(), expected.rejects)
+    before = again.commits()
+    again.run()
+    assert again.commits() == before
+
+
+def test_resumable_crawl_rejects_a_missing_listing_once(spark, scratch):
+    """Three pages link to one listing that was never captured, and to one each that was."""
+    pages = [(4 * p, 200, card("/gone-1") + card(f"/here-{p + 2}"), at(p)) for p in range(3)]
+    details = [(f"{BASE}/here-{p + 2}", 200, detail(str(p), []), at(p)) for p in range(3)]
+    write_tables(spark, scratch + "/in", pages, details, [])
+    job = ResumableCrawl(spark, scratch + "/in", scratch + "/r", max_pages=3)
+    job.run()
+    assert len(job.commits()) == 3 and job.listings().count() == 3
+    expected = run_crawl(spark, Captures.read(spark, scratch + "/in"), scratch + "/batch", max_pages=3)
     assert same(job.rejects(), expected.rejects)
-    before = len(job.commits())
-    ResumableCrawl(spark, folder, scratch + "/r", max_pages=10, pages_per_commit=3).run()
-    assert len(job.commits()) == before
+    assert job.rejects().where("stage = 'detail'").count() == 1
 
 
 def test_streams_keep_only_the_last_two_versions(spark, data_dir, feed, scratch):

@@ -19,6 +19,7 @@ pages after the stop are never joined or enriched.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,7 +30,7 @@ from ..operators.details import detail_reject_reason, parse_details, token_due
 from ..operators.enrich import decoded_lookups, join_details, join_phone, overlay
 from ..operators.extract import extract_cards
 from ..profile import DEFAULT_PROFILE, SiteProfile
-from ..session import ensure_workers_can_import, filter_then_reduce, write_table
+from ..session import ensure_workers_can_import, filter_then_reduce, path_exists, write_table
 from ..sources.captures import (
     TOKEN_COLUMNS,
     Captures,
@@ -62,7 +63,7 @@ class Crawl:
 
     @property
     def rejects(self) -> DataFrame:
-        return self.table("rejects")
+        return self.table("rejects").drop("page_no")
 
     @property
     def pages(self) -> DataFrame:
@@ -95,43 +96,51 @@ def resolve_max_pages(captures: Captures, max_pages: int | None, stride: int) ->
 
 def run_crawl(spark: SparkSession, captures: Captures, folder: str, max_pages: int | None = DEFAULT_MAX_PAGES,
               stop_at_empty_page: bool = True, profile: SiteProfile = DEFAULT_PROFILE,
-              first_page: int = 0) -> Crawl:
+              first_page: int = 0, resume: bool = False, until: str = "rejects") -> Crawl:
     """Run the crawl over captured responses and write its tables to ``folder``.
 
     Pages first_page..max_pages-1 are planned (``max_pages=None``: every
-    offset the captures reach)."""
+    offset the captures reach). With ``resume``, extraction tables that an
+    earlier run over the same captures finished in ``folder`` are kept.
+    ``until`` names the last table the caller reads (``pages``, ``listings`` or
+    ``rejects``); later ones are not computed."""
     ensure_workers_can_import(spark)
     stride = profile.stride
     max_pages = resolve_max_pages(captures, max_pages, stride)
     crawl = Crawl(spark, folder, max_pages, stop_at_empty_page, first_page)
 
+    def step(name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        if not (resume and path_exists(spark, f"{folder}/{name}/_SUCCESS")):
+            write_table(build(), f"{folder}/{name}")
+        return crawl.table(name)
+
     # The plan is the preserved side of an outer join, so it cannot be the
     # broadcast side; the captures side carries page bodies, so its size is
     # left to adaptive execution, which broadcasts it when it is small.
     plan = plan_pages(spark, max_pages, stride, first_page)
-    write_table(standing_index_pages(captures.index_pages, plan, max_pages, stride, first_page),
-                f"{folder}/index")
-    index = crawl.table("index")
+    index = step("index", lambda: standing_index_pages(captures.index_pages, plan, max_pages, stride, first_page))
 
     fetched = index.where(F.col("usable")).select("page_no", "body")
-    write_table(card_fields(extract_cards(fetched, profile)), f"{folder}/cards")
-    cards = crawl.table("cards")
+    cards = step("cards", lambda: card_fields(extract_cards(fetched, profile)))
     linked = linked_cards(cards)
 
     requested = linked.select("url").distinct()
-    standing = filter_then_reduce(captures.detail_pages, requested, ["url"], standing_detail_pages)
-    write_table(parse_details(standing, profile), f"{folder}/details")
-    details = crawl.table("details")
+    details = step("details", lambda: parse_details(
+        filter_then_reduce(captures.detail_pages, requested, ["url"], standing_detail_pages), profile))
+
+    if until == "pages":
+        write_table(page_table(index, linked, details), f"{folder}/pages")
+        return crawl
 
     due = details.where(F.col("yields") & token_due()).select("ajax_data.*").distinct()
-    lookups = filter_then_reduce(captures.lookups, due, TOKEN_COLUMNS, standing_lookups, null_safe=True)
-    write_table(decoded_lookups(lookups), f"{folder}/lookups")
-    lookups = crawl.table("lookups")
+    lookups = step("lookups", lambda: decoded_lookups(
+        filter_then_reduce(captures.lookups, due, TOKEN_COLUMNS, standing_lookups, null_safe=True)))
 
-    return assemble(crawl, index, cards, details, lookups)
+    return assemble(crawl, index, cards, details, lookups, with_rejects=until == "rejects")
 
 
-def assemble(crawl: Crawl, index: DataFrame, cards: DataFrame, details: DataFrame, lookups: DataFrame) -> Crawl:
+def assemble(crawl: Crawl, index: DataFrame, cards: DataFrame, details: DataFrame, lookups: DataFrame,
+             with_rejects: bool = True) -> Crawl:
     """From standing index pages, cleaned cards, parsed listing pages and
     decoded lookups, write the page table, the listings and the rejects.
 
@@ -145,7 +154,8 @@ def assemble(crawl: Crawl, index: DataFrame, cards: DataFrame, details: DataFram
     enriched = join_phone(join_details(kept_cards, details), lookups)
     write_table(overlay(enriched), f"{folder}/listings")
 
-    write_table(reject_table(crawl, cards, linked, details, lookups), f"{folder}/rejects")
+    if with_rejects:
+        write_table(reject_table(crawl, cards, linked, details, lookups), f"{folder}/rejects")
     return crawl
 
 
@@ -166,11 +176,14 @@ def page_table(index: DataFrame, linked: DataFrame, details: DataFrame) -> DataF
 
 def reject_table(crawl: Crawl, cards: DataFrame, linked: DataFrame, details: DataFrame,
                  lookups: DataFrame) -> DataFrame:
-    """(stage, key, reason) for every planned page, card, listing page and
-    lookup, up to and including the stop page, that failed or was dropped."""
+    """(page_no, stage, key, reason) for every planned page, card, listing page
+    and lookup, up to and including the stop page, that failed or was dropped.
+
+    Listing pages and lookups count once, for the first page that asks for them."""
     limit = crawl.counted_limit()
     pages = crawl.pages.where((F.col("page_no") <= limit) & ~F.col("fetched"))
     index_rejects = pages.select(
+        "page_no",
         F.lit("index").alias("stage"), F.col("start").cast("string").alias("key"),
         F.when(F.col("status").isNull() & F.col("fetched_at").isNull(), F.lit("no capture"))
         .when(F.col("status").isNull(), F.lit("no response"))
@@ -179,27 +192,29 @@ def reject_table(crawl: Crawl, cards: DataFrame, linked: DataFrame, details: Dat
 
     counted_cards = cards.where(F.col("page_no") <= limit)
     card_rejects = counted_cards.where(~is_linked()).select(
+        "page_no",
         F.lit("card").alias("stage"),
         F.concat_ws(":", F.col("page_no").cast("string"), F.col("card_pos").cast("string")).alias("key"),
         card_reject_reason().alias("reason"))
 
-    urls = counted_cards.where(is_linked()).select("url").distinct()
+    urls = counted_cards.where(is_linked()).groupBy("url").agg(F.min("page_no").alias("page_no"))
     detail_rejects = (urls.join(details, "url", "left")
-                      .select(F.lit("detail").alias("stage"), F.col("url").alias("key"),
+                      .select("page_no", F.lit("detail").alias("stage"), F.col("url").alias("key"),
                               detail_reject_reason().alias("reason"))
                       .where(F.col("reason").isNotNull()))
 
-    due = crawl.listings.where(F.col("phone_attempted")).select("ajax_data.*").distinct()
+    due = (crawl.listings.where(F.col("phone_attempted")).select("page_no", "ajax_data.*")
+           .groupBy(*TOKEN_COLUMNS).agg(F.min("page_no").alias("page_no")))
     lk = lookups.select(*[F.col(c).alias("lk_" + c) for c in TOKEN_COLUMNS], "failure")
     cond = None
     for c in TOKEN_COLUMNS:
         term = F.col(c).eqNullSafe(F.col("lk_" + c))
         cond = term if cond is None else cond & term
     lookup_rejects = (due.join(lk, cond, "left")
-                      .select(F.col("id").alias("key"),
+                      .select("page_no", F.col("id").alias("key"),
                               F.when(F.col("lk_id").isNull(), F.lit("no capture"))
                               .otherwise(F.col("failure")).alias("reason"))
                       .where(F.col("reason").isNotNull())
-                      .groupBy("key").agg(F.min("reason").alias("reason"))
-                      .select(F.lit("lookup").alias("stage"), "key", "reason"))
+                      .groupBy("key").agg(F.min("page_no").alias("page_no"), F.min("reason").alias("reason"))
+                      .select("page_no", F.lit("lookup").alias("stage"), "key", "reason"))
     return index_rejects.unionByName(card_rejects).unionByName(detail_rejects).unionByName(lookup_rejects)

@@ -18,9 +18,9 @@ from .current import CurrentTable
 
 
 def crawl(spark: SparkSession, folder: str, max_pages: int | None = DEFAULT_MAX_PAGES,
-          stop_at_empty_page: bool = True) -> Crawl:
+          stop_at_empty_page: bool = True, until: str = "listings") -> Crawl:
     return run_crawl(spark, Captures.read(spark, folder), new_run_folder(spark, "crawl"),
-                     max_pages=max_pages, stop_at_empty_page=stop_at_empty_page)
+                     max_pages=max_pages, stop_at_empty_page=stop_at_empty_page, until=until)
 
 
 def listings(spark: SparkSession, folder: str, max_pages: int | None = DEFAULT_MAX_PAGES) -> DataFrame:
@@ -46,19 +46,19 @@ def site_listings_all_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def site_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Rejects of the crawl over every offset the index captures reach."""
-    return crawl(spark, folder, None).rejects
+    return crawl(spark, folder, None, until="rejects").rejects
 
 
 def rejects(spark: SparkSession, folder: str, max_pages: int | None = DEFAULT_MAX_PAGES) -> DataFrame:
     """Every page, card, listing page and lookup of the crawl that failed or
     was dropped, up to and including the stop page."""
-    return crawl(spark, folder, max_pages).rejects
+    return crawl(spark, folder, max_pages, until="rejects").rejects
 
 
 def stop_at_empty_page(spark: SparkSession, folder: str, max_pages: int | None = DEFAULT_MAX_PAGES) -> DataFrame:
     """(stop_page, kept_pages): the first empty planned page and the number
     of pages kept."""
-    run = crawl(spark, folder, max_pages)
+    run = crawl(spark, folder, max_pages, until="pages")
     stop = run.pages.where(F.col("empty")).agg(F.min("page_no").alias("stop_page"))
     return stop.select("stop_page", F.coalesce(F.col("stop_page"), F.lit(run.max_pages).cast("long"))
                        .alias("kept_pages"))
@@ -66,7 +66,7 @@ def stop_at_empty_page(spark: SparkSession, folder: str, max_pages: int | None =
 
 def page_counts(spark: SparkSession, folder: str, max_pages: int | None = DEFAULT_MAX_PAGES) -> DataFrame:
     """Per planned page: fetched, linked cards, and listings kept."""
-    run = crawl(spark, folder, max_pages)
+    run = crawl(spark, folder, max_pages, until="pages")
     kept = F.when(F.col("page_no") < run.page_limit(), F.col("kept_cards")).otherwise(F.lit(0))
     return run.pages.select("page_no", "fetched", F.col("linked_cards").cast("long"),
                             kept.cast("long").alias("listings"))
@@ -101,15 +101,16 @@ def drop_media(spark: SparkSession, folder: str, max_pages: int | None = DEFAULT
     return crawl(spark, folder, max_pages).listings.select("page_no", "card_pos", "field_order", "attributes")
 
 
-def _unstopped_joins(spark: SparkSession, folder: str, max_pages: int | None) -> tuple[Crawl, DataFrame]:
-    run = crawl(spark, folder, max_pages, stop_at_empty_page=False)
+def _unstopped_joins(spark: SparkSession, folder: str, max_pages: int | None,
+                     until: str = "listings") -> tuple[Crawl, DataFrame]:
+    run = crawl(spark, folder, max_pages, stop_at_empty_page=False, until=until)
     linked = linked_cards(run.table("cards"))
     return run, join_details(linked, run.table("details"))
 
 
 def join_card_detail(spark: SparkSession, folder: str, max_pages: int | None = DEFAULT_MAX_PAGES) -> DataFrame:
     """Linked cards with the header of the page they link to (inner join)."""
-    _, joined = _unstopped_joins(spark, folder, max_pages)
+    _, joined = _unstopped_joins(spark, folder, max_pages, until="pages")
     return joined.select("page_no", "card_pos", "url", "listing_code", "full_title")
 
 

@@ -1,18 +1,16 @@
 """The full crawl as a restartable batch job that commits page by page.
 
-Pages are crawled in page order, in blocks of ``pages_per_commit`` whole
-pages. A block's listings and rejects are written into its own folders,
-then a commit record (last committed page, and whether the crawl stopped
-there) is written; a block is committed only when its record exists, so a
-stop can leave a block half written but never half committed. Starting
-again reads the records and continues after the last committed page; a
-block that was written but not committed is written again from scratch.
-Once the crawl has stopped at an empty page or planned its last page, a
-further start changes nothing.
-
-Each block is an ordinary crawl over its own pages: only those index
-pages, and only the listing pages and lookups their cards call for, are
-read and parsed.
+The captures are read once: the crawl's tables are prepared in the state
+folder, each kept from the moment it is finished, and laid out by page. Then
+listings and rejects are committed in page order, ``pages_per_commit`` pages at
+a time. A commit counts from the moment its record (last committed page, and
+whether the crawl ends there) is written, so a stop can leave pages half
+written but never half committed. A restart goes on with the first table that
+is missing or the first page that is not committed; after the last page it
+changes nothing.
+
+With thousands of pages, raise ``pages_per_commit``: every commit writes three
+small tables.
 """
 
 from __future__ import annotations
@@ -27,88 +25,91 @@ from ..sources.captures import Captures
 from .crawl import DEFAULT_MAX_PAGES, run_crawl
 
 _BLOCK = "block="
+_COMMITTED = ("listings", "rejects")
 
 
 class ResumableCrawl:
-    def __init__(self, spark: SparkSession, source: str, state: str, max_pages: int = DEFAULT_MAX_PAGES,
-                 pages_per_commit: int = 4, profile: SiteProfile = DEFAULT_PROFILE):
+    """``max_pages=None`` plans every offset the captures reach."""
+
+    def __init__(self, spark: SparkSession, source: str, state: str, max_pages: int | None = DEFAULT_MAX_PAGES,
+                 pages_per_commit: int = 1, profile: SiteProfile = DEFAULT_PROFILE):
         self.spark = spark
         self.source = source
         self.state = state.rstrip("/")
-        self.max_pages = max_pages
         self.pages_per_commit = pages_per_commit
         self.profile = profile
+        self.max_pages = max_pages
+        self.prepared = f"{self.state}/prepared-{'all' if max_pages is None else max_pages}"
 
-    def _commit_path(self, first_page: int) -> str:
-        return f"{self.state}/commits/{_BLOCK}{first_page:012d}"
+    def _folders(self, name: str) -> list[str]:
+        """Folders of the committed blocks, in page order."""
+        blocks = [b for b in list_children(self.spark, f"{self.state}/commits")
+                  if b.startswith(_BLOCK) and path_exists(self.spark, f"{self.state}/commits/{b}/_SUCCESS")]
+        return [f"{self.state}/{name}/{b}" for b in blocks]
 
     def commits(self) -> list[dict]:
         """Committed blocks in page order: first_page, last_page, stopped."""
-        out = []
-        for name in list_children(self.spark, f"{self.state}/commits"):
-            path = f"{self.state}/commits/{name}"
-            if name.startswith(_BLOCK) and path_exists(self.spark, path + "/_SUCCESS"):
-                out.append(self.spark.read.parquet(path).first().asDict())
-        return sorted(out, key=lambda c: c["first_page"])
+        folders = self._folders("commits")
+        rows = self.spark.read.parquet(*folders).collect() if folders else []
+        return sorted((r.asDict() for r in rows), key=lambda c: c["first_page"])
 
     def last_committed_page(self) -> int | None:
         commits = self.commits()
         return commits[-1]["last_page"] if commits else None
 
-    def finished(self) -> bool:
-        commits = self.commits()
-        return bool(commits) and (commits[-1]["stopped"] or commits[-1]["last_page"] >= self.max_pages - 1)
+    def _prepare(self) -> tuple[int, bool]:
+        """Prepare the tables to commit from; returns the last page to commit
+        and whether the crawl stops there at an empty page."""
+        plan = f"{self.prepared}/plan"
+        if not path_exists(self.spark, f"{plan}/_SUCCESS"):
+            crawl = run_crawl(self.spark, Captures.read(self.spark, self.source), f"{self.prepared}/crawl",
+                              max_pages=self.max_pages, profile=self.profile, resume=True)
+            for name in _COMMITTED:
+                by_page = crawl.table(name).repartitionByRange("page_no").sortWithinPartitions("page_no")
+                write_table(by_page, f"{self.prepared}/{name}")
+            stop = F.min(F.when(F.col("empty"), F.col("page_no")))
+            write_table(crawl.pages.agg(F.coalesce(stop, F.lit(crawl.max_pages - 1)).cast("long").alias("last_page"),
+                                        stop.isNotNull().alias("stopped")), plan)
+        return tuple(self.spark.read.parquet(plan).first())
 
     def run(self, stop_after_commits: int | None = None) -> None:
-        """Crawl and commit the remaining blocks (at most
-        ``stop_after_commits`` of them, as an outside stop would)."""
+        """Commit the remaining pages (at most ``stop_after_commits`` times,
+        as an outside stop would)."""
+        commits = self.commits()
+        if commits and commits[-1]["stopped"]:
+            return
+        end, stopped = self._prepare()
+        first = commits[-1]["last_page"] + 1 if commits else 0
         done = 0
-        while not self.finished():
-            last = self.last_committed_page()
-            first = 0 if last is None else last + 1
-            if first >= self.max_pages:
-                break
-            end = min(first + self.pages_per_commit, self.max_pages)
-            self._commit_block(first, end)
-            done += 1
-            if stop_after_commits is not None and done >= stop_after_commits:
-                break
-
-    def _commit_block(self, first: int, end: int) -> None:
-        work = f"{self.state}/work/{_BLOCK}{first:012d}"
-        crawl = run_crawl(self.spark, Captures.read(self.spark, self.source), work, max_pages=end,
-                          profile=self.profile, first_page=first)
-        stop = crawl.pages.where(F.col("empty")).agg(F.min("page_no")).first()[0]
-        last = end - 1 if stop is None else int(stop)
-        write_table(crawl.listings, f"{self.state}/listings/{_BLOCK}{first:012d}")
-        write_table(crawl.rejects, f"{self.state}/rejects/{_BLOCK}{first:012d}")
-        record = self.spark.createDataFrame(
-            [(first, last, stop is not None)], "first_page long, last_page long, stopped boolean")
-        write_table(record.coalesce(1), self._commit_path(first))
+        while first <= end and done != stop_after_commits:
+            last = min(first + self.pages_per_commit - 1, end)
+            self._commit(first, last, stopped and last == end)
+            first, done = last + 1, done + 1
+
+    def _commit(self, first: int, last: int, stopped: bool) -> None:
+        block = f"{_BLOCK}{first:012d}"
+        for name in _COMMITTED:
+            rows = self.spark.read.parquet(f"{self.prepared}/{name}").where(F.col("page_no").between(first, last))
+            write_table(rows.coalesce(1) if first == last else rows, f"{self.state}/{name}/{block}")
+        record = self.spark.range(1).select(F.lit(first).cast("long").alias("first_page"),
+                                            F.lit(last).cast("long").alias("last_page"), F.lit(stopped).alias("stopped"))
+        write_table(record.coalesce(1), f"{self.state}/commits/{block}")
 
     def _committed(self, name: str) -> DataFrame | None:
-        frames = [self.spark.read.parquet(f"{self.state}/{name}/{_BLOCK}{c['first_page']:012d}")
-                  for c in self.commits()]
-        if not frames:
-            return None
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out
+        folders = self._folders(name)
+        return self.spark.read.parquet(*folders) if folders else None
 
     def listings(self) -> DataFrame | None:
         return self._committed("listings")
 
     def rejects(self) -> DataFrame | None:
-        return self._committed("rejects")
+        rows = self._committed("rejects")
+        return None if rows is None else rows.drop("page_no")
 
 
-def listings_resume(spark: SparkSession, folder: str, max_pages: int = DEFAULT_MAX_PAGES) -> DataFrame:
+def listings_resume(spark: SparkSession, folder: str, max_pages: int | None = DEFAULT_MAX_PAGES) -> DataFrame:
     """Run the restartable crawl to the end in a fresh state folder and
     return its committed listings."""
-    from ..operators.enrich import LISTING_COLUMNS
-    from ..session import new_run_folder
-
     job = ResumableCrawl(spark, folder, new_run_folder(spark, "resumable"), max_pages)
     job.run()
     return job.listings().select(*LISTING_COLUMNS)

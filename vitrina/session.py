@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 _PACKAGE_DIR = os.path.dirname(os.path.abspath(__file__))
 
-# Largest key set that is broadcast to filter a big table before its shuffle.
-# Keys here are URLs or tokens (well under 1 KiB each), so this bounds the
-# broadcast to a few hundred MiB at most.
-BROADCAST_KEY_LIMIT = 500_000
+# Bytes of the largest key set that is broadcast to filter a big table before
+# its shuffle, and what a row costs besides its values.
+BROADCAST_KEY_BYTES = 64 << 20
+ROW_OVERHEAD = 32
 
 
 def ensure_workers_can_import(spark: SparkSession) -> None:
@@ -67,9 +67,12 @@ def new_run_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/vitrina/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def is_small(keys: DataFrame, limit: int = BROADCAST_KEY_LIMIT) -> bool:
-    """Whether a key set is small enough to broadcast (counted, not guessed)."""
-    return keys.count() <= limit
+def is_small(keys: DataFrame, limit: int = BROADCAST_KEY_BYTES) -> bool:
+    """Whether a key set is small enough to broadcast: its measured bytes, with
+    ``ROW_OVERHEAD`` for each row."""
+    widths = [F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) for c in keys.columns]
+    held = keys.agg(F.sum(sum(widths, F.lit(ROW_OVERHEAD).cast("long")))).first()[0]
+    return (held or 0) <= limit
 
 
 def semi_join(big: DataFrame, keys: DataFrame, on: list[str], null_safe: bool = False,
@@ -85,7 +88,7 @@ def semi_join(big: DataFrame, keys: DataFrame, on: list[str], null_safe: bool =
 
 
 def filter_then_reduce(big: DataFrame, keys: DataFrame, on: list[str], reduce, null_safe: bool = False,
-                       limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
+                       limit: int = BROADCAST_KEY_BYTES) -> DataFrame:
     """``reduce`` (a per-key aggregation) of the rows of ``big`` whose key is in ``keys``.
 
     A small key set is broadcast and filters ``big`` before the aggregation's

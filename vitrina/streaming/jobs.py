@@ -165,7 +165,7 @@ class IncrementalListings:
 
     def rejects(self) -> DataFrame | None:
         folder = latest_output(self.spark, self.output, "rejects")
-        return None if folder is None else self.spark.read.parquet(f"{folder}/rejects")
+        return None if folder is None else self.spark.read.parquet(f"{folder}/rejects").drop("page_no")
 
 
 class DetailRecordStream:
