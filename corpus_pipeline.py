@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from vitrina.llm import bpe, decontaminate, neardup, secrets, toxicity
 from vitrina.session import new_run_folder
 
+#: Percentage of shared five-word shingles from which documents count as near-duplicates.
+NEAR_DUPLICATE_PERCENT = 80
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave out documents that a tagger trained on the labelled ones scores as toxic."""
@@ -25,7 +28,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
-    return neardup.drop_near_duplicates(docs)
+    return neardup.drop_near_duplicates(docs, percent=NEAR_DUPLICATE_PERCENT)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 
+import corpus_pipeline
 from vitrina.llm import components, decontaminate, neardup, topk
 
 
@@ -42,6 +43,18 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     assert sorted(map(tuple, neardup.drop_near_duplicates(df).collect())) == [(1, "a b c d e f", 5), (3, None, 7), (4, "", 8)]
 
 
+def test_corpora_lose_copies_from_a_similarity_of_four_fifths(spark):
+    words = [f"w{i}" for i in range(104)]
+    # One changed word in the middle replaces five of 100 shingles: 95 / 105, two 90 / 110 = 0.82, three 85 / 115.
+    changed = lambda *at: " ".join("x" if i in at else w for i, w in enumerate(words))
+    df = spark.createDataFrame([(1, changed()), (2, changed(20, 50))], "doc_id long, text string")
+    far = spark.createDataFrame([(1, changed()), (2, changed(20, 50, 80))], "doc_id long, text string")
+    assert [r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, df, "").collect()] == [1]
+    assert corpus_pipeline.drop_near_duplicates(spark, far, "").count() == 2
+    assert neardup.drop_near_duplicates(df, percent=85).count() == 2
+    assert [neardup.band_width(p) for p in (85, 80)] == [6, 5]
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101)], "a long, b long")
     got = {r.node: r.root for r in components.connected_components(links).collect()}

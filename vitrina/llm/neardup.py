@@ -3,14 +3,14 @@
 A document is its set of distinct five-word shingles (of all its words, if
 fewer). Documents of equal sets are one class. A class is sketched into 256
 registers; each holds the number of leading zeros and ten further bits of the
-smallest hash that falls into it. Bands of six registers bring together classes
-that may be alike: two sets of similarity 0.85 miss each other in all 42 bands
-about twice in a billion times.
+smallest hash that falls into it. Bands of registers bring together classes that
+may be alike. They are as wide as they can be while two sets of just the wanted
+similarity miss each other in all bands less than once in a hundred million times.
 
 Within these candidates, links are found without listing the pairs of a group.
-A set that links to another lacks at most 15% of its shingles there, so it must
-share one of its rarest shingles with it, and a set whose own shingles make up
-more than that links to none. Around each shared rare shingle, all sets are
+A set that links to another lacks only a small share of its shingles there (15%
+at a similarity of 0.85), so it must share one of its rarest shingles with it, and
+a set whose own shingles make up more than that links to none. Around each shared rare shingle, all sets are
 compared with the one whose shingles are the most common, usually the text that
 the others were copied from. Only sets that this leaves apart are compared with
 the others around the shingle. The registers' estimate of the similarity,
@@ -34,14 +34,14 @@ from vitrina.llm.components import connected_components
 from vitrina.session import ensure_workers_can_import
 
 SHINGLE = 5
-#: Links need 100 * intersection >= PERCENT * union.
+#: Links need 100 * intersection >= percent * union; this is the percentage unless the caller gives one.
 PERCENT = 85
-REGISTERS, BAND = 256, 6
+REGISTERS = 256
+#: How often a pair of just the wanted similarity may share no band.
+MISSED = 1e-8
 MANTISSA_BITS = 10
 #: Chance that registers of unrelated sets agree: the same number of zeros and the same further bits.
 COLLISION = 0.36 / (1 << MANTISSA_BITS)
-#: Six standard deviations of the estimate at the threshold.
-MARGIN = 6 * (PERCENT / 100 * (1 - PERCENT / 100) / REGISTERS) ** 0.5
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _SHIFT = np.uint64(32)
@@ -99,9 +99,21 @@ def estimate(a: np.ndarray, b: np.ndarray) -> float:
     return ((a == b).mean() - COLLISION) / (1 - COLLISION)
 
 
-def _band_keys(sketch: bytes) -> list[int]:
-    step = 2 * BAND
-    return [xxhash.xxh3_64_intdigest(sketch[i * step:(i + 1) * step], seed=i) - (1 << 63) for i in range(REGISTERS // BAND)]
+def least_estimate(percent: int) -> float:
+    """Six standard deviations of the estimate below the wanted similarity."""
+    wanted = percent / 100
+    return wanted - 6 * (wanted * (1 - wanted) / REGISTERS) ** 0.5
+
+
+def band_width(percent: int) -> int:
+    """Registers per band: the most that keep to ``MISSED``, at least one."""
+    missed = lambda width: (1 - (percent / 100) ** width) ** (REGISTERS // width)
+    return max((w for w in range(1, REGISTERS + 1) if missed(w) <= MISSED), default=1)
+
+
+def _band_keys(sketch: bytes, width: int) -> list[int]:
+    step = 2 * width
+    return [xxhash.xxh3_64_intdigest(sketch[i * step:(i + 1) * step], seed=i) - (1 << 63) for i in range(REGISTERS // width)]
 
 
 def _sketch(docs: DataFrame, text_col: str, with_set: bool) -> DataFrame:
@@ -123,19 +135,20 @@ def _sketch(docs: DataFrame, text_col: str, with_set: bool) -> DataFrame:
     return docs.select(*others, text_col).mapInArrow(run, f"{kinds}, n long, class binary, data binary")
 
 
-def _confirm(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) of nodes whose full sets are alike enough."""
     side = lambda name: sets.select(F.col("node").alias(name), F.col("registers").alias(f"r{name}"), F.col("codes").alias(f"c{name}"))
+    least = least_estimate(percent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
             for ra, rb, ca, cb in zip(*(batch.column(n) for n in ("ra", "rb", "ca", "cb"))):
-                near = estimate(*(np.frombuffer(x.as_buffer(), np.uint16) for x in (ra, rb))) >= PERCENT / 100 - MARGIN
+                near = estimate(*(np.frombuffer(x.as_buffer(), np.uint16) for x in (ra, rb))) >= least
                 if near:
                     one, two = (np.frombuffer(x.as_buffer(), np.uint64) for x in (ca, cb))
                     both = len(np.intersect1d(one, two, assume_unique=True))
-                    near = 100 * both >= PERCENT * (len(one) + len(two) - both)
+                    near = 100 * both >= percent * (len(one) + len(two) - both)
                 keep.append(near)
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
@@ -143,15 +156,16 @@ def _confirm(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return stored(whole.mapInArrow(run, "a long, b long"), "links")
 
 
-def _candidates(rows: DataFrame) -> DataFrame:
+def _candidates(rows: DataFrame, percent: int) -> DataFrame:
     """Classes that share a band with another one, numbered: node, class, n, registers, and one row's id and text key."""
     classes = stored(rows.where("n > 0").groupBy("class").agg(
         F.min(F.struct("id", "text_key", "n", "data")).alias("row")).select("class", "row.*"), "classes")
+    width = band_width(percent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = [_band_keys(x.as_py()) for x in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(np.repeat(np.arange(len(keys)), REGISTERS // BAND))),
+            keys = [_band_keys(x.as_py(), width) for x in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(np.repeat(np.arange(len(keys)), REGISTERS // width))),
                                               pa.array([k for own in keys for k in own], pa.int64())], names=["class", "band"])
 
     bands = classes.select("class", "data").mapInArrow(run, "class binary, band long")
@@ -160,9 +174,9 @@ def _candidates(rows: DataFrame) -> DataFrame:
     return stored(classes.join(found, "class").withColumn("node", F.monotonically_increasing_id()), "candidates")
 
 
-def find_links(docs: DataFrame, rows: DataFrame, text_col: str) -> tuple[DataFrame, DataFrame]:
+def find_links(docs: DataFrame, rows: DataFrame, text_col: str, percent: int = PERCENT) -> tuple[DataFrame, DataFrame]:
     """Candidate classes, and links (a, b) between their nodes that connect all similar classes."""
-    nodes = _candidates(rows)
+    nodes = _candidates(rows, percent)
     texts = docs.select(F.col(text_col).alias("text"), F.col("id").alias("own_id"), F.xxhash64(text_col).alias("own_key"))
     wanted = nodes.select("id", "text_key")
     texts = texts.join(wanted, F.col("own_id").eqNullSafe(F.col("id")) & (F.col("own_key") == F.col("text_key")), "left_semi")
@@ -181,7 +195,7 @@ def find_links(docs: DataFrame, rows: DataFrame, text_col: str) -> tuple[DataFra
     often = each.groupBy("code").agg(F.count("*").alias("sets")).where("sets > 1")
     common = stored(each.join(often, "code"), "shared-shingles")
     # own: shingles that no other candidate has. Up to `spare` of a set's shingles may be missing in a similar one.
-    spare = F.floor(F.col("n") * (100 - PERCENT) / 100)
+    spare = F.floor(F.col("n") * (100 - percent) / 100)
     able = (common.groupBy("node", "n").agg(F.count("*").alias("m"), (F.sum("sets") / F.max("n")).alias("spread"))
             .withColumn("own", F.col("n") - F.col("m")).where(F.col("own") <= spare).drop("m", "n"))
     rarest = Window.partitionBy("node").orderBy("sets", "code")
@@ -190,10 +204,10 @@ def find_links(docs: DataFrame, rows: DataFrame, text_col: str) -> tuple[DataFra
                     .select("code", "node", "n", "place", "spread"), "rare-shingles")
     centre = around.groupBy("code").agg(F.max(F.struct("spread", "node", "n")).alias("c"), F.count("*").alias("m")).where("m > 1")
     centre = stored(centre.select("code", F.col("c.node").alias("centre"), F.col("c.n").alias("centre_n")), "centres")
-    sized = lambda a, b: (100 * F.least(a, b) >= PERCENT * F.greatest(a, b))
+    sized = lambda a, b: (100 * F.least(a, b) >= percent * F.greatest(a, b))
     stars = (around.join(centre, "code").where((F.col("node") != F.col("centre")) & sized(F.col("n"), F.col("centre_n")))
              .select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct())
-    links = _confirm(stars, sets)
+    links = _confirm(stars, sets, percent)
     roots = connected_components(links)
     middle = centre.join(roots.withColumnRenamed("node", "centre"), "centre", "left").select(
         "code", F.coalesce("root", "centre").alias("centre_root"))
@@ -204,17 +218,20 @@ def find_links(docs: DataFrame, rows: DataFrame, text_col: str) -> tuple[DataFra
     other = placed.select("code", *[F.col(c).alias(f"{c}2") for c in ("node", "n", "place", "root", "apart")])
     rest = (placed.where("apart").join(other, "code")
             .where((F.col("root") != F.col("root2")) & (~F.col("apart2") | (F.col("node") < F.col("node2")))
-                   & (100 * most >= PERCENT * (F.col("n") + F.col("n2") - most)))
+                   & (100 * most >= percent * (F.col("n") + F.col("n2") - most)))
             .select(F.least("node", "node2").alias("a"), F.greatest("node", "node2").alias("b")))
     rest = rest.distinct()
-    return nodes, links.unionByName(_confirm(rest, sets))
+    return nodes, links.unionByName(_confirm(rest, sets, percent))
+
 
+def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                          percent: int = PERCENT) -> DataFrame:
+    """Per row: id, ``n_shingles``, ``component_id`` (the group's smallest id) and ``kept``.
 
-def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per row: id, ``n_shingles``, ``component_id`` (the group's smallest id) and ``kept``."""
+    Texts are linked from a similarity of ``percent`` / 100."""
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     rows = stored(_sketch(docs.withColumn("text_key", F.xxhash64("text")).select("id", "text_key", "text"), "text", False), "sketches")
-    nodes, links = find_links(docs, rows, "text")
+    nodes, links = find_links(docs, rows, "text", percent)
     roots = connected_components(links)
     member = nodes.join(roots, "node").select("class", "root")
     classes = rows.where("n > 0").groupBy("class").agg(F.min("id").alias("least")).join(member, "class", "left")
@@ -226,12 +243,13 @@ def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
                       F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
-def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                         percent: int = PERCENT) -> DataFrame:
     """One row of each group stays, that with the smallest id; columns stay as they are.
 
     Rows without shingles stay, as do rows without an id in groups without ids.
     Of rows that share the kept id, one stays."""
-    grouped = stored(group_near_duplicates(docs, id_col, text_col), "near-duplicates")
+    grouped = stored(group_near_duplicates(docs, id_col, text_col, percent), "near-duplicates")
     name = "near_duplicate_id"
     extra = grouped.where("NOT kept").select(F.col(id_col).alias(name)).distinct()
     kept = docs.join(extra, docs[id_col] == extra[name], "left_anti")
@@ -243,4 +261,4 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
 def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document, and which document of it to keep."""
-    return group_near_duplicates(read_table(spark, folder, "documents"))
+    return group_near_duplicates(read_table(spark, folder, "documents"), percent=85)
