@@ -91,3 +91,17 @@ def test_templates_catch_changed_values_and_leave_others_alone(spark):
     kept = {r.doc_id for r in decontaminate.drop_contaminated(docs, bench).collect()}
     assert kept == {3, 4, 5, 6}
     assert decontaminate.drop_contaminated(docs, bench.limit(0)).count() == 7
+
+
+def test_plain_copies_are_found_in_any_case_and_without_literal_words(spark):
+    # Made-up benchmark questions.
+    items = [(1, "If Anna buys 12 apples for 3 dollars each and then Anna sells 12 of them again, how much is left over"),
+             (2, "Calculate 15 + 27 + 8 + 41 + 6")]
+    docs = [(1, "before. " + items[0][1].lower()), (2, items[0][1].upper()), (3, "So: calculate 15 + 27 + 8 + 41 + 6 now"),
+            (4, "Calculate 16 + 27 + 8 + 41 + 6"), (5, items[0][1].replace("Anna", "Boris"))]
+    found = decontaminate.find_contamination(spark.createDataFrame(docs, "doc_id long, text string"),
+                                             spark.createDataFrame(items, "item_id long, text string"))
+    keys = {r.text_key: r.doc_id for r in spark.createDataFrame(docs, "doc_id long, text string")
+            .selectExpr("doc_id", "xxhash64(text) text_key").collect()}
+    got = {(keys[r.text_key], r.item_id): (r.coverage, r.verbatim) for r in found.collect()}
+    assert got == {(1, 1): (1.0, True), (2, 1): (1.0, True), (3, 2): (1.0, True), (5, 1): (1.0, False)}

@@ -4,7 +4,11 @@ Numbers, units and names are replaced by typed placeholders, so that a question
 with other values in it keeps its template. Windows of the templates are joined
 by hash. Matches along one alignment of a text and a benchmark item are kept if
 their slots agree: a value of the item must stand for one and the same value of
-the text throughout. A text is contaminated if such matches cover enough of the
+the text throughout.
+
+Windows of the plain words in lower case are joined beside them. They find copies
+whose names lost their capitals, and items that are mostly numbers, names and
+units. A text is contaminated if the matches of either kind cover enough of the
 item.
 
 Texts are told apart by their content, so copies are compared once and rows
@@ -31,6 +35,8 @@ LITERAL_SHARE = 0.5
 COVERAGE = 0.4
 #: Slots of the filter that spares the join windows which no item has.
 FILTER_SLOTS = 1 << 22
+#: Windows of templates and of plain words, in all lengths.
+BOTH_KINDS = [(plain, length) for plain in (False, True) for length in range(SHORTEST, WINDOW + 1)]
 
 NUMBER = re.compile(r"[+-]?[$€£]?\d[\d.,:/%]*(?:st|nd|rd|th)?%?|zero|one|two|three|four|five|six|seven|eight|nine|ten|"
                     r"eleven|twelve|twenty|thirty|forty|fifty|hundred|thousand|million|billion")
@@ -72,32 +78,38 @@ class Template:
         self.words, self.text = words[there], text[there]
         kind = kinds[self.words]
         self.kinds = np.where((kind == _LITERAL) & capital[self.words] & ~starts[there], _NAME, kind)
-        self.hashes = np.where(self.kinds == _LITERAL, hashes[self.words], self.kinds.astype(np.uint64))
+        self.plain = hashes[self.words]
+        self.hashes = np.where(self.kinds == _LITERAL, self.plain, self.kinds.astype(np.uint64))
         self.first = np.searchsorted(self.text, np.arange(len(parts) + 1))
 
-    def windows(self, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """Start and hash of every window within a text that has enough literal words."""
+    def windows(self, length: int, plain: bool) -> tuple[np.ndarray, np.ndarray]:
+        """Start and hash of every window within a text: of its plain words, or of
+        the template where that has enough literal words."""
         n = len(self.words) - length + 1
         if n <= 0:
             return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-        code, literal = np.full(n, length, np.uint64), np.zeros(n, np.int64)
+        hashes = self.plain if plain else self.hashes
+        code, literal = np.full(n, length + plain * WINDOW, np.uint64), np.zeros(n, np.int64)
         for i in range(length):
-            code = (code ^ self.hashes[i:i + n]) * _FACTOR
+            code = (code ^ hashes[i:i + n]) * _FACTOR
             code ^= code >> np.uint64(32)
-            literal += self.kinds[i:i + n] == _LITERAL
-        at = np.flatnonzero((self.text[:n] == self.text[length - 1:]) & (literal >= LITERAL_SHARE * length))
+            if not plain:
+                literal += self.kinds[i:i + n] == _LITERAL
+        at = np.flatnonzero((self.text[:n] == self.text[length - 1:]) & (plain | (literal >= LITERAL_SHARE * length)))
         return at, code[at]
 
     def slots(self, at: int, length: int) -> list[str]:
         return [self.forms[w].lower() for w, k in zip(self.words[at:at + length], self.kinds[at:at + length]) if k != _LITERAL]
 
 
-def window_rows(df: DataFrame, key_col: str, text_col: str, lengths: list[int] | None = None,
+def window_rows(df: DataFrame, key_col: str, text_col: str, wanted: list[tuple[bool, int]] | None = None,
                 known: np.ndarray | None = None) -> DataFrame:
-    """One row per window: key, hash, position, windows in the text, slot values.
+    """One row per window: key, whether of plain words, length, hash, position,
+    windows of the kind in the text, slot values (none for plain words).
 
-    Without ``lengths``, a text shorter than a window is one window itself.
-    ``known`` is a table of hash remainders to keep."""
+    ``wanted`` lists kinds and lengths. Without it, both kinds are taken and a
+    text shorter than a window is one window itself. ``known`` is a table of hash
+    remainders to keep."""
     ensure_workers_can_import(df.sparkSession)
     shared = df.sparkSession.sparkContext.broadcast(known)
 
@@ -106,9 +118,9 @@ def window_rows(df: DataFrame, key_col: str, text_col: str, lengths: list[int] |
             for part in slices(batch, 1):
                 template = Template([x or "" for x in part.column(1).to_pylist()])
                 sizes = np.diff(template.first)
-                for length in lengths or range(SHORTEST, WINDOW + 1):
-                    at, code = template.windows(length)
-                    if lengths is None:
+                for plain, length in BOTH_KINDS if wanted is None else wanted:
+                    at, code = template.windows(length, plain)
+                    if wanted is None:
                         keep = (np.minimum(sizes, WINDOW) == length)[template.text[at]]
                         at, code = at[keep], code[keep]
                     total = np.bincount(template.text[at], minlength=len(sizes))
@@ -117,38 +129,43 @@ def window_rows(df: DataFrame, key_col: str, text_col: str, lengths: list[int] |
                         at, code = at[keep], code[keep]
                     text = template.text[at]
                     yield pa.RecordBatch.from_arrays([
-                        part.column(0).take(pa.array(text)), pa.array(code.view(np.int64)),
+                        part.column(0).take(pa.array(text)), pa.array(np.full(len(at), plain)),
+                        pa.array(np.full(len(at), length)), pa.array(code.view(np.int64)),
                         pa.array(at - template.first[text]), pa.array(total[text]),
-                        pa.array([template.slots(a, length) for a in at], pa.list_(pa.string()))],
-                        names=["key", "code", "at", "total", "slots"])
+                        pa.array([[] if plain else template.slots(a, length) for a in at], pa.list_(pa.string()))],
+                        names=["key", "plain", "length", "code", "at", "total", "slots"])
 
     kind = df.schema[key_col].dataType.simpleString()
-    return df.select(key_col, text_col).mapInArrow(run, f"key {kind}, code long, at long, total long, slots array<string>")
+    return df.select(key_col, text_col).mapInArrow(
+        run, f"key {kind}, plain boolean, length long, code long, at long, total long, slots array<string>")
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id",
                        item_text_col: str = "text", coverage: float = COVERAGE) -> DataFrame:
     """Pairs of a text (as ``text_key``, its xxhash64) and an item that it holds.
 
-    ``coverage`` is the matched share of the item's windows, ``verbatim`` tells
-    whether all slots have the item's own values."""
+    ``coverage`` is the matched share of the item's windows, of templates or of
+    plain words, whichever is larger; ``verbatim`` tells whether all matched slots
+    have the item's own values."""
     items = stored(window_rows(benchmark, item_col, item_text_col), "benchmark-windows")
     known = np.zeros(FILTER_SLOTS, bool)
     slots = items.select(F.expr(f"cast(pmod(code, {FILTER_SLOTS}) as int)").alias("slot")).distinct().toArrow()
     known[slots.column("slot").to_numpy()] = True
-    lengths = [*range(SHORTEST, WINDOW + 1)]
+    wanted = [tuple(r) for r in items.select("plain", "length").distinct().collect()]
     texts = docs.select(F.xxhash64(text_col).alias("text_key"), F.col(text_col).alias("text"))
-    found = window_rows(texts, "text_key", "text", lengths, known).dropDuplicates(["key", "code", "at"])
-    item = items.select(F.col("key").alias("item"), "code", F.col("at").alias("item_at"),
+    found = window_rows(texts, "text_key", "text", wanted, known).dropDuplicates(["key", "code", "at"])
+    item = items.select(F.col("key").alias("item"), "plain", "code", F.col("at").alias("item_at"),
                         F.col("total").alias("item_windows"), F.col("slots").alias("item_slots"))
-    matched = (found.drop("total").join(item, "code")
+    matched = (found.drop("total", "length").join(item, ["plain", "code"])
                .withColumn("pairs", F.arrays_zip("item_slots", "slots")))
     value = lambda name: lambda p: p[name]
-    aligned = (matched.groupBy("key", "item", "item_windows", (F.col("at") - F.col("item_at")).alias("shift"))
+    aligned = (matched.groupBy("key", "item", "plain", "item_windows", (F.col("at") - F.col("item_at")).alias("shift"))
                .agg(F.array_distinct(F.flatten(F.collect_list("pairs"))).alias("pairs"), F.collect_set("item_at").alias("places"))
                .where(F.size(F.array_distinct(F.transform("pairs", value("item_slots")))) == F.size("pairs")))
+    covered = lambda plain: (F.size(F.array_distinct(F.flatten(F.collect_list(F.when(F.col("plain") == plain, F.col("places"))))))
+                             / F.max(F.when(F.col("plain") == plain, F.col("item_windows"))))
     return (aligned.groupBy(F.col("key").alias("text_key"), F.col("item").alias(item_col))
-            .agg((F.size(F.array_distinct(F.flatten(F.collect_list("places")))) / F.max("item_windows")).alias("coverage"),
+            .agg(F.greatest(covered(False), covered(True)).alias("coverage"),
                  F.min(F.forall("pairs", lambda p: p["item_slots"] == p["slots"])).alias("verbatim"))
             .where(F.col("coverage") >= coverage))
 
