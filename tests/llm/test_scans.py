@@ -25,6 +25,16 @@ def test_secret_spans_and_allow_list(spark):
     assert got[14, texts[4]] == [] and got[1, None] == []
 
 
+def test_secrets_beside_other_secrets_and_placeholders_are_found(spark):
+    token, digits, access = "q7Zp0RtX2mVb9LcKd4Ws", "0123456789abcdef" * 2, "AKIA" + "A1" * 6
+    texts = [f"{digits}-{token}", f"{access}/{token}", f"{token}_{digits}_{token}", f"keys/example/{token}",
+             f"{digits}/a-very-long-hyphenated-word-here", "key=wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY", f"example{token}"]
+    df = spark.createDataFrame([*enumerate(texts)], SCHEMA)
+    clean = {r.doc_id: r.text for r in secrets.redact_secrets(df).collect()}
+    assert [clean[i] for i in range(4)] == ["[REDACTED]" * 2, "[REDACTED]" * 2, "[REDACTED]" * 3, "keys/example[REDACTED]"]
+    assert clean[4] == "[REDACTED]/a-very-long-hyphenated-word-here" and [clean[5], clean[6]] == texts[5:]
+
+
 def test_redaction_keeps_rows_and_clashing_columns(spark):
     df = spark.createDataFrame([(1, "token=abcdefgh1 é", "x"), (2, None, "y")], "doc_id long, text string, redacted string")
     assert sorted(map(tuple, secrets.redact_secrets(df).collect())) == [(1, "[REDACTED] é", "x"), (2, None, "y")]

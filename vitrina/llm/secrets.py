@@ -2,8 +2,10 @@
 
 Three patterns find credentials by their form. A sliding window then measures
 Shannon entropy over the remaining long strings, one character class at a time,
-with counts that are updated as the window moves. Strings on the allow-list are
-left alone. All offsets are code points, ends exclusive.
+with counts that are updated as the window moves. What the patterns found and
+placeholder words are cut out of a string first, and each remaining piece is
+judged by itself. Pieces on the allow-list are left alone. All offsets are code
+points, ends exclusive.
 
 Null texts count as empty and have no spans. Repeated rows are scanned alike."""
 
@@ -32,9 +34,15 @@ WINDOW = 20
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % WINDOW)
 #: Character classes of candidates and the bits per character from which a window of 20 counts as random.
 CLASSES = (("entropy_hex", re.compile(r"[0-9a-fA-F]+"), 3.0), ("entropy_base64", re.compile(r"[A-Za-z0-9+/_=-]+"), 3.7))
-#: Long strings that are no secrets: words, numbers, rules, paths and hyphenated prose, UUIDs, placeholders.
+SEPARATORS = "-_/=+"
+#: Long strings that are no secrets: words, numbers, rules, paths and hyphenated prose, UUIDs.
 ALLOWED = (r"[A-Za-z]+", r"[0-9_=+/-]+", r"(?:[A-Za-z]+|[0-9]+)(?:[-_/=+](?:[A-Za-z]+|[0-9]+))*",
-           r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}", r"(?i:.*(?:example|placeholder|changeme|xxxx).*)")
+           r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}")
+#: What stands between two separators is no secret if it holds one of these.
+PLACEHOLDERS = ("example", "placeholder", "changeme", "xxxx")
+#: The sample secret key of the AWS manuals, which has separators within.
+SAMPLE = re.compile("wJalrXUtnFEMI[/+]K7MDENG[/+]bPxRfiCYEXAMPLEKEY")
+_BETWEEN = re.compile(r"[A-Za-z0-9]+")
 
 SPANS = T.ArrayType(T.StructType([T.StructField("kind", T.StringType()), T.StructField("start", T.LongType()),
                                   T.StructField("end", T.LongType())]))
@@ -66,31 +74,65 @@ def random_stretches(text: str, least_bits: float, window: int = WINDOW) -> list
     return found
 
 
-def find_spans(text: str, allowed: re.Pattern) -> list[tuple[str, int, int]]:
+def pieces(text: str, start: int, end: int, cuts: list[tuple[int, int]]) -> list[tuple[int, int, str]]:
+    """What the cuts leave of a string: start, end, and the text without the
+    separators that join it to a cut. Pieces shorter than a window are left out."""
+    out, at = [], start
+    for s, e in [*sorted(cuts), (end, end)]:
+        if s - at >= WINDOW:
+            core = text[at:s]
+            core = core.lstrip(SEPARATORS) if at > start else core
+            out.append((at, s, core.rstrip(SEPARATORS) if s < end else core))
+        at = max(at, e)
+    return out
+
+
+def quiet_patterns(allowed: tuple[str, ...] = ALLOWED, placeholders: tuple[str, ...] = PLACEHOLDERS) -> tuple[re.Pattern, re.Pattern]:
+    """Compiled patterns of allowed strings and of placeholder words; empty lists match nothing."""
+    return (re.compile("|".join(f"(?:{x})" for x in allowed) or "(?!)"),
+            re.compile("|".join(map(re.escape, placeholders)) or "(?!)", re.IGNORECASE))
+
+
+def find_spans(text: str, allowed: re.Pattern, placeholder: re.Pattern) -> list[tuple[str, int, int]]:
     """All spans of one text, by start and then in the order of ``KINDS``."""
     spans = [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= 8]
     spans += [("access", *m.span()) for m in ACCESS.finditer(text) if m.end() - m.start() >= 16]
     spans += [("hex", *m.span()) for m in HEX.finditer(text)]
-    named, at = sorted((s, e) for _, s, e in spans), 0
+    named: list[tuple[int, int]] = []
+    for s, e in sorted((s, e) for _, s, e in spans):
+        if named and s <= named[-1][1]:
+            named[-1] = (named[-1][0], max(e, named[-1][1]))
+        else:
+            named.append((s, e))
+    at = 0
     for m in CANDIDATE.finditer(text):
         while at < len(named) and named[at][1] <= m.start():
             at += 1
-        if at < len(named) and named[at][0] < m.end() or allowed.fullmatch(m[0]):
+        if allowed.fullmatch(m[0]):
             continue
-        kind, _, bits = next(c for c in CLASSES if c[1].fullmatch(m[0]))
-        spans += [(kind, m.start() + s, m.start() + e) for s, e in random_stretches(m[0], bits)]
+        cuts, i = [], at
+        while i < len(named) and named[i][0] < m.end():
+            cuts.append(named[i])
+            i += 1
+        if placeholder.search(m[0]):
+            cuts += [p.span() for p in _BETWEEN.finditer(text, *m.span()) if placeholder.search(p[0])]
+            cuts += [p.span() for p in SAMPLE.finditer(text, *m.span())]
+        for start, end, core in pieces(text, *m.span(), cuts):
+            if core and not allowed.fullmatch(core):
+                kind, _, bits = next(c for c in CLASSES if c[1].fullmatch(core))
+                spans += [(kind, start + s, start + e) for s, e in random_stretches(text[start:end], bits)]
     return sorted(spans, key=lambda x: (x[1], KINDS.index(x[0]), x[2]))
 
 
 def scan_secrets(docs: DataFrame, text_col: str = "text", spans_col: str = "secret_spans",
-                 allowed: tuple[str, ...] = ALLOWED) -> DataFrame:
+                 allowed: tuple[str, ...] = ALLOWED, placeholders: tuple[str, ...] = PLACEHOLDERS) -> DataFrame:
     """Append an array of (kind, start, end) per row; all other columns stay."""
 
     def start():
-        quiet = re.compile("|".join(f"(?:{x})" for x in allowed))
+        quiet = quiet_patterns(allowed, placeholders)
 
         def scan(texts: list[str]) -> list[pa.Array]:
-            return [pa.array([[{"kind": k, "start": s, "end": e} for k, s, e in find_spans(t, quiet)] for t in texts],
+            return [pa.array([[{"kind": k, "start": s, "end": e} for k, s, e in find_spans(t, *quiet)] for t in texts],
                              _ARROW_SPANS)]
 
         return scan
@@ -105,11 +147,11 @@ def redact_secrets(docs: DataFrame, text_col: str = "text", mask: str = "[REDACT
     null texts stay null."""
 
     def start():
-        quiet = re.compile("|".join(f"(?:{x})" for x in ALLOWED))
+        quiet = quiet_patterns()
 
         def clean(text: str) -> str:
             out, at = [], 0
-            for _, s, e in find_spans(text, quiet):
+            for _, s, e in find_spans(text, *quiet):
                 if s >= at:
                     out += [text[at:s], mask]
                 at = max(at, e)
