@@ -48,15 +48,57 @@ def test_licences_equal_a_search_of_all_blocks(spark):
         words = [random.choice(notice + ["of", "or", "it"]) for _ in range(random.randint(0, 25))]
         docs.append(" ".join(words))
     df = spark.createDataFrame([*enumerate(docs, 10), *ODD], SCHEMA)
-    got = {r.doc_id: r for r in licences.scan_licences(df).collect() if (r.doc_id or 0) >= 10}
+    unmarked = [n[:2] for n in licences.NOTICES]
+    got = {r.doc_id: r for r in licences.scan_licences(df, notices=unmarked).collect() if (r.doc_id or 0) >= 10}
     assert got[10].phrase_labels == ["cc-by-nc", "mit"] and (got[10].first_word, got[10].last_word) == (1, 5)
-    plan = licences.prepare_notices(licences.NOTICES[1:2], {}, licences.THRESHOLD)[0]
+    plan = licences.prepare_notices(unmarked[1:2], {}, licences.THRESHOLD)[0]
     for i, text in enumerate(docs, 10):
         words = licences.scan_words(text)
         best = max(len(set(words[a:a + plan.width]) & set(plan.ordered)) for a in range(max(1, len(words))))
         assert ("apache-2" in got[i].labels) == (best >= plan.needed or "apache-2" in got[i].phrase_labels), text
 
 
+def test_marked_notices_equal_a_search_of_all_blocks(spark):
+    random.seed(4)
+    notice = ("it", "Licensed under the Apache License, Version 2.0", "License, Version")
+    plan = licences.prepare_notices([notice], {}, licences.THRESHOLD)[0]
+    docs = [" ".join(random.choice([*plan.ordered, "of", "or", "license version"]) for _ in range(random.randint(0, 40)))
+            for _ in range(300)]
+    df = spark.createDataFrame([*enumerate(docs)], SCHEMA)
+    got = {r.doc_id: r.containment for r in licences.scan_licences(df, phrases={}, notices=[notice]).collect()}
+    want = {}
+    for i, text in enumerate(docs):
+        words = text.split()
+        blocks = [words[a:a + plan.width] for a in range(max(1, len(words)))]
+        best = max((len(set(b) & set(plan.ordered)) for b in blocks if "license version" in " ".join(b)), default=0)
+        want[i] = best / len(plan.ordered) if best >= plan.needed else 0.0
+    assert got == want and 0 < sum(map(bool, want.values())) < len(docs)
+
+
+def test_related_licences_are_told_apart(spark):
+    header = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published "
+              "by the Free Software Foundation, either version {} of the License, or (at your option) any later version.")
+    cc = "This work is licensed under a Creative Commons {} License."
+    texts = {cc.format("Attribution 4.0 International"): ["cc-by"],
+             cc.format("Attribution-ShareAlike 4.0 International"): ["cc-by-sa"],
+             cc.format("Attribution-NonCommercial 3.0 Unported"): ["cc-by-nc"],
+             cc.format("Attribution-NonCommercial-ShareAlike 4.0 International"): ["cc-by-nc-sa"],
+             "Licensed under the Mozilla Public License, Version 2.0": ["mpl-2"],
+             "Licensed under the Apache License, Version 2.0": ["apache-2"],
+             "licensed under the GNU General Public License, version 2": ["gpl-2"],
+             "licensed under the GNU Lesser General Public License, version 3": ["lgpl-3"],
+             header.format("General Public License", 3): ["gpl", "gpl-3"],
+             header.format("Lesser General Public License", 2.1): ["lgpl-2.1"],
+             "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+             "granted, provided that the above copyright notice and this permission notice appear in all copies.": ["isc"],
+             "To the extent possible under law, the author has waived all copyright and related or neighboring rights to "
+             "this work.": ["cc0"]}
+    df = spark.createDataFrame([*enumerate(texts)], SCHEMA)
+    assert {r.text: r.labels for r in licences.scan_licences(df).collect()} == texts
+    for _, text, mark in licences.NOTICES:
+        assert " ".join(licences.scan_words(mark)) in " ".join(licences.scan_words(text))
+
+
 def test_bpe_equals_the_tokenizers_library(spark):
     path = bpe.tokenizer_path()
     theirs = Tokenizer.from_file(path)

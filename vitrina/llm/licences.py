@@ -1,7 +1,8 @@
 """Licence scanning by phrases and by an exact set-similarity join.
 
 A licence applies where one of its phrases stands word for word, or where a
-stretch of text holds enough of a notice's distinct words. The second rule is a
+stretch of text holds enough of a notice's distinct words and, word for word, the
+part of the notice that tells the licence from its relatives. The second rule is a
 containment join between text blocks and notices. Words are ordered by how
 rare they are in the whole corpus; a block can only reach the threshold if it
 holds one of a notice's few rarest words (prefix filter), has enough words
@@ -13,6 +14,7 @@ Null and empty texts have no words, no labels and score 0."""
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -31,16 +33,52 @@ WORD = re.compile("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
 #: Phrases that name a licence by themselves, and its label.
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 
-#: Short notices by label, as they stand at the head or foot of licensed texts.
+_GNU = {"gpl": "GNU General Public License", "lgpl": "GNU Lesser General Public License",
+        "agpl": "GNU Affero General Public License"}
+_GNU_VERSIONS = (("gpl-2", "gpl", "2", "June 1991"), ("gpl-3", "gpl", "3", "29 June 2007"),
+                 ("lgpl-2.1", "lgpl", "2.1", "February 1999"), ("lgpl-3", "lgpl", "3", "29 June 2007"),
+                 ("agpl-3", "agpl", "3", "19 November 2007"))
+_CREATIVE_COMMONS = {
+    "cc-by": ("Attribution",), "cc-by-sa": ("Attribution-ShareAlike", "Attribution-Share Alike"),
+    "cc-by-nd": ("Attribution-NoDerivatives", "Attribution-NoDerivs", "Attribution-No Derivative Works"),
+    "cc-by-nc": ("Attribution-NonCommercial", "Attribution-Non-Commercial"),
+    "cc-by-nc-sa": ("Attribution-NonCommercial-ShareAlike", "Attribution-Non-Commercial-Share Alike"),
+    "cc-by-nc-nd": ("Attribution-NonCommercial-NoDerivatives", "Attribution-NonCommercial-NoDerivs")}
+
+#: Notices as they stand at the head or foot of licensed texts, and openings of the licences themselves: label,
+#: text, and the words of it that tell the licence from others. These must follow each other in the block.
 NOTICES = (
-    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-    ("apache-2", "Licensed under the Apache License, Version 2.0"),
-    ("gpl-3", "licensed under the GNU General Public License, version 3"),
-    ("gpl", "you can redistribute it and/or modify it under the terms of the GNU General Public License"),
-    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    ("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("cc-by-nc", "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
-    ("cc-by-sa", "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
+    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
+     "obtaining a copy of this"),
+    ("apache-2", "Licensed under the Apache License, Version 2.0", "Apache License, Version 2"),
+    ("apache-2", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/ "
+     "TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION", "Apache License Version 2"),
+    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted",
+     "source and binary forms"),
+    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+     "hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
+     "copyright notice and this permission notice appear in all copies"),
+    ("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+     "Mozilla Public License, v. 2"),
+    ("mpl-2", "Licensed under the Mozilla Public License, Version 2.0", "Mozilla Public License, Version 2"),
+    ("cc0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights "
+     "to this work", "waived all copyright and related or neighboring rights"),
+    ("cc0", "licensed under the Creative Commons CC0 1.0 Universal Public Domain Dedication", "CC0 1.0 Universal"),
+    ("gpl", f"you can redistribute it and/or modify it under the terms of the {_GNU['gpl']}", _GNU["gpl"]),
+    *((label, text, mark) for label, family, version, date in _GNU_VERSIONS for name in [_GNU[family]] for text, mark in (
+        (f"licensed under the {name}, version {version}", f"{name}, version {version}"),
+        (f"licensed under the {name} v{version}", f"{name} v{version}"),
+        (f"under the terms of the {name} as published by the Free Software Foundation, either version {version} of the "
+         "License, or (at your option) any later version",
+         f"{name} as published by the Free Software Foundation, either version {version}"),
+        (f"{name} Version {version}, {date} Copyright (C) Free Software Foundation, Inc. Everyone is permitted to copy "
+         "and distribute verbatim copies of this license document, but changing it is not allowed",
+         f"{name} Version {version}, {date}"))),
+    *((label, f"{start} Creative Commons {name} {end}", f"{name} {mark}")
+      for label, names in _CREATIVE_COMMONS.items() for name in names for start, end, mark in (
+          ("licensed under a", "4.0 International License", "4.0"), ("licensed under a", "3.0 Unported License", "3.0"),
+          ("licensed under a", "2.5 Generic License", "2.5"), ("licensed under a", "2.0 Generic License", "2.0"),
+          ("licensed under a", "License", "License"), ("under the terms of the", "License", "License"))),
 )
 
 #: Share of a notice's distinct words that a block must hold.
@@ -54,21 +92,24 @@ def scan_words(text: str) -> list[str]:
 
 @dataclass(frozen=True)
 class Notice:
-    """Distinct words from rare to frequent; a block is ``width`` words long."""
+    """Distinct words from rare to frequent; a block is ``width`` words long and
+    must hold the words of ``mark`` in a row, if there are any."""
 
     label: str
     ordered: tuple[str, ...]
     needed: int
     width: int
+    mark: tuple[str, ...]
 
 
 def prepare_notices(notices, frequency: dict[str, int], threshold: float) -> list[Notice]:
     out = []
-    for label, text in notices:
+    for label, text, *mark in notices:
         listed = scan_words(text)
         ordered = tuple(sorted(set(listed), key=lambda w: (frequency.get(w, 0), w)))
         if ordered:
-            out.append(Notice(label, ordered, ceil(threshold * len(ordered) - 1e-9), ceil(1.5 * len(listed))))
+            out.append(Notice(label, ordered, ceil(threshold * len(ordered) - 1e-9), ceil(1.5 * len(listed)),
+                              tuple(scan_words(" ".join(mark)))))
     return out
 
 
@@ -79,6 +120,10 @@ def best_containment(words: list[str], places: dict[str, list[int]], notice: Not
     if len(words) < notice.needed:
         return 0.0
     ranks = {w: r for r, w in enumerate(notice.ordered)}
+    phrase = " ".join(notice.mark)
+    marks = [at for at, _ in phrase_places(words, {phrase: notice.label})] if phrase else []
+    if phrase and not marks:
+        return 0.0
     for rank, word in enumerate(notice.ordered[:size - notice.needed + 1]):
         for at in places.get(word, ()):
             low, high = max(0, at - notice.width + 1), min(len(words), at + notice.width)
@@ -94,7 +139,10 @@ def best_containment(words: list[str], places: dict[str, list[int]], notice: Not
                     if not held[near[first][1]]:
                         del held[near[first][1]]
                     first += 1
-                best = max(best, len(held))
+                if len(held) > best:
+                    last = bisect_right(marks, i + 1 - len(notice.mark)) - 1
+                    if not phrase or last >= 0 and marks[last] > i - notice.width:
+                        best = len(held)
     return best / size if best >= notice.needed else 0.0
 
 
@@ -113,7 +161,7 @@ def phrase_places(words: list[str], phrases: dict[str, str]) -> list[tuple[int,
 
 def notice_word_counts(docs: DataFrame, text_col: str, notices) -> dict[str, int]:
     """How often each notice word occurs in the corpus; as many entries as the notices have words."""
-    wanted = frozenset(w for _, text in notices for w in scan_words(text))
+    wanted = frozenset(w for _, text, *_ in notices for w in scan_words(text))
     ensure_workers_can_import(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,7 +188,8 @@ def scan_licences(docs: DataFrame, text_col: str = "text", phrases: dict[str, st
                   threshold: float = THRESHOLD) -> DataFrame:
     """Append the licence columns (``LICENCE_FIELDS``) to every row.
 
-    The notices are the caller's fixed list and travel with the tasks."""
+    The notices are the caller's fixed list and travel with the tasks. Each is a
+    label, a text and, where a block must hold one, a part of the text."""
     prepared = prepare_notices(notices, notice_word_counts(docs, text_col, notices), threshold)
 
     def start():
@@ -151,12 +200,12 @@ def scan_licences(docs: DataFrame, text_col: str = "text", phrases: dict[str, st
             found = phrase_places(words, phrases)
             scores = {label: 1.0 for _, label in found}
             if not rare.isdisjoint(words):
-                places: dict[str, list[int]] = {}
+                present, places = set(words), {}
                 for i, w in enumerate(words):
                     if w in rare:
                         places.setdefault(w, []).append(i)
                 for notice in prepared:
-                    if share := best_containment(words, places, notice):
+                    if present.issuperset(notice.mark) and (share := best_containment(words, places, notice)):
                         scores[notice.label] = max(share, scores.get(notice.label, 0.0))
             at = [i for i, _ in found]
             return (len(words), len(found), min(at, default=None), max(at, default=None),
