@@ -43,6 +43,15 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     assert sorted(map(tuple, neardup.drop_near_duplicates(df).collect())) == [(1, "a b c d e f", 5), (3, None, 7), (4, "", 8)]
 
 
+def test_rows_with_repeated_or_missing_ids_go_by_their_text(spark):
+    x, y, z, odd = "a b c d e f", "g h i j k l", "m n o p q r", "s t u v w x"
+    rows = [(3, x), (5, x), (5, y), (1, z), (1, odd), (None, y), (None, "only without id"), (None, "only without id"),
+            (None, "another without id"), (None, None), (None, None), (7, " "), (7, " ")]
+    left = neardup.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    want = [(3, x), (5, y), (1, z), (1, odd), (None, "only without id"), (None, "another without id"), *rows[-4:]]
+    assert sorted(map(tuple, left), key=repr) == sorted(want, key=repr)
+
+
 def test_corpora_lose_copies_from_a_similarity_of_four_fifths(spark):
     words = [f"w{i}" for i in range(104)]
     # One changed word in the middle replaces five of 100 shingles: 95 / 105, two 90 / 110 = 0.82, three 85 / 115.

@@ -17,7 +17,8 @@ the others around the shingle. The registers' estimate of the similarity,
 corrected for chance collisions, comes before each comparison of full sets.
 
 Null, empty and blank texts have no shingles and are linked with nothing. Rows
-without an id take part and are kept if no row of their group has an id."""
+are told apart by id and text, so ids may repeat or be missing. Of each group the
+row with the smallest id is kept, one without an id only if no row has one."""
 
 from __future__ import annotations
 
@@ -224,39 +225,47 @@ def find_links(docs: DataFrame, rows: DataFrame, text_col: str, percent: int = P
     return nodes, links.unionByName(_confirm(rest, sets, percent))
 
 
-def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                          percent: int = PERCENT) -> DataFrame:
-    """Per row: id, ``n_shingles``, ``component_id`` (the group's smallest id) and ``kept``.
-
-    Texts are linked from a similarity of ``percent`` / 100."""
+def _grouped(docs: DataFrame, id_col: str, text_col: str, percent: int) -> DataFrame:
+    """Per row: id, text_key, n, component_id, and whether id and text are those that its group keeps."""
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     rows = stored(_sketch(docs.withColumn("text_key", F.xxhash64("text")).select("id", "text_key", "text"), "text", False), "sketches")
     nodes, links = find_links(docs, rows, "text", percent)
     roots = connected_components(links)
     member = nodes.join(roots, "node").select("class", "root")
-    classes = rows.where("n > 0").groupBy("class").agg(F.min("id").alias("least")).join(member, "class", "left")
+    first = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "text_key"))
+    classes = rows.where("n > 0").groupBy("class").agg(first.alias("least")).join(member, "class", "left")
     groups = classes.where("root IS NOT NULL").groupBy("root").agg(F.min("least").alias("group_least"))
-    classes = stored(classes.join(groups, "root", "left").select("class", F.coalesce("group_least", "least").alias("component_id")), "groups")
-    out = rows.where("n > 0").select("id", "n", "class").join(classes, "class").select("id", "n", "component_id")
-    out = out.unionByName(rows.where("n = 0").select("id", "n", F.col("id").alias("component_id")))
-    return out.select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), "component_id",
-                      F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
+    classes = stored(classes.join(groups, "root", "left").select("class", F.coalesce("group_least", "least").alias("least")), "groups")
+    out = rows.where("n > 0").select("id", "text_key", "n", "class").join(classes, "class").select(
+        "id", "text_key", "n", F.col("least.id").alias("component_id"),
+        (F.col("id").eqNullSafe(F.col("least.id")) & (F.col("text_key") == F.col("least.text_key"))).alias("kept"))
+    return out.unionByName(rows.where("n = 0").select("id", "text_key", "n", F.col("id").alias("component_id"), F.lit(True).alias("kept")))
+
+
+def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                          percent: int = PERCENT) -> DataFrame:
+    """Per row: id, ``n_shingles``, ``component_id`` (the group's smallest id) and ``kept``.
+
+    Texts are linked from a similarity of ``percent`` / 100. Rows of the same id
+    and text are marked alike."""
+    return _grouped(docs, id_col, text_col, percent).select(
+        F.col("id").alias(id_col), F.col("n").alias("n_shingles"), "component_id", "kept")
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          percent: int = PERCENT) -> DataFrame:
     """One row of each group stays, that with the smallest id; columns stay as they are.
 
-    Rows without shingles stay, as do rows without an id in groups without ids.
-    Of rows that share the kept id, one stays."""
-    grouped = stored(group_near_duplicates(docs, id_col, text_col, percent), "near-duplicates")
-    name = "near_duplicate_id"
-    extra = grouped.where("NOT kept").select(F.col(id_col).alias(name)).distinct()
-    kept = docs.join(extra, docs[id_col] == extra[name], "left_anti")
-    repeated = stored(grouped.where(F.col("kept") & F.col(id_col).isNotNull()).groupBy(F.col(id_col).alias(name)).count()
-                      .where("count > 1").select(name), "repeated-ids")
-    single = kept.join(repeated, kept[id_col] == repeated[name], "left_anti")
-    return single.unionByName(kept.join(repeated, kept[id_col] == repeated[name], "left_semi").dropDuplicates([id_col]))
+    Rows without shingles stay. Of rows that share the kept id and text, one stays."""
+    grouped = stored(_grouped(docs, id_col, text_col, percent).where("n > 0"), "near-duplicates")
+    keys = [F.col("id").alias("near_duplicate_id"), F.col("text_key").alias("near_duplicate_text")]
+    same = lambda rows, found: (rows[id_col].eqNullSafe(found["near_duplicate_id"])
+                                & (F.xxhash64(rows[text_col]) == found["near_duplicate_text"]))
+    extra = grouped.where("NOT kept").select(*keys).distinct()
+    kept = docs.join(extra, same(docs, extra), "left_anti")
+    repeated = stored(grouped.where("kept").groupBy(*keys).count().where("count > 1").drop("count"), "repeated-rows")
+    single = kept.join(repeated, same(kept, repeated), "left_anti")
+    return single.unionByName(kept.join(repeated, same(kept, repeated), "left_semi").dropDuplicates([id_col, text_col]))
 
 
 def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
