@@ -41,3 +41,15 @@ def test_only_large_shards_are_split(spark):
         inside = lambda d, p: d >= depth - 1 and p >> (d - depth + 1) == prefix >> 1
         assert depth == 0 or sum(v for (d, p), v in sizes.items() if inside(d, p)) > 1000
     assert sharding.assign_shards(df.limit(0)).count() == 0
+
+
+def test_shards_hold_all_rows_and_columns(spark, scratch):
+    rows = [(i, "x" * 40, i % 3) for i in range(100)] + [(None, "a", 1), (None, "b", 2), (None, None, 3), (7, "again", 4)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, shard int")
+    sharding.write_shards(df, scratch + "/shards", limit=1000)
+    got = spark.read.parquet(scratch + "/shards")
+    assert sorted(map(repr, (tuple(r)[:3] for r in got.collect()))) == sorted(map(repr, rows))
+    sizes = got.groupBy("shard_").agg({"text": "count"}).collect()
+    assert len(sizes) > 3 and all(r.shard_.startswith("b") for r in sizes)
+    placed = sharding.assign_shards(df, limit=1000)
+    assert placed.columns == [*df.columns, "bytes", "depth", "prefix", "shard_bytes"] and placed.count() == len(rows)
