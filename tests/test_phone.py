@@ -9,7 +9,8 @@ CASES = [
     ('{"ok":1,"tel":5.0}', "5.0"), ('{"ok":0,"ok":1,"tel":"1","tel":"2"}', "2"), ('{"ok":1}', None),
     ('{"ok":1,"tel":null}', None), ('{"ok":"1","tel":"5"}', None), ('{"ok":0,"tel":"5"}', None),
     ("{'ok':1,'tel':'5'}", None), ('{"ok":1,"tel":"5"} more', None), ('{"ok":1,"tel":"5"},{"ok":1,"tel":"6"}', None),
-    ('[{"ok":1,"tel":"5"}]', None), ("<html>", None), ("", None), ("null", None), ("1", None), (None, None),
+    ('[{"ok":1,"tel":"5"}]', None), ('{"ok":1,"tel":"5"}] x', None),
+    ('{"ok":1,"tel":NaN}', None), ('{"ok":1,"tel":"5"},', None), ('{"ok":1,"tel":{"a":[1]}}', '{"a":[1]}'), ("<html>", None), ("", None), ("null", None), ("1", None), (None, None),
 ]
 
 

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from handmade import BASE, at, card, detail, write_tables
 from vitrina.operators.enrich import LISTING_COLUMNS
-from vitrina.plans import page_jobs
+from vitrina.plans import current, page_jobs, resume
 from vitrina.plans.crawl import run_crawl
 from vitrina.plans.resume import ResumableCrawl
-from vitrina.sources.captures import Captures, read_table
+from vitrina.sources.captures import SCHEMAS, Captures, read_table
 from vitrina.streaming.jobs import DetailRecordStream, IncrementalListings, WatchlistStream
 
 TABLES = ("index_pages", "detail_pages", "lookups", "watchlist")
@@ -51,8 +51,33 @@ def test_incremental_listings_survive_stops(spark, data_dir, feed, scratch):
     add(2)
     IncrementalListings(spark, target, scratch + "/state", max_pages=40).run()
     expected = run_crawl(spark, Captures.read(spark, f"{data_dir}/sf0.001"), scratch + "/batch", max_pages=40)
-    assert same(job.listings().select(*LISTING_COLUMNS), expected.listings.select(*LISTING_COLUMNS))
-    assert same(job.rejects(), expected.rejects)
+    got = job.publish(scratch + "/out")
+    assert same(got.listings.select(*LISTING_COLUMNS), expected.listings.select(*LISTING_COLUMNS))
+    assert same(got.rejects, expected.rejects)
+
+
+def test_whole_site_grows_with_its_captures(spark, scratch):
+    """Page 1 is found empty, then filled; a listing page and a phone change later; page 3 leaves a gap."""
+    token = {"id": "7", "t": None, "h": "h", "rf": ""}
+    feeds = [
+        ([(0, 200, card("/a-1") + card("/b-2"), at(1)), (4, 200, "", at(1))], [(BASE + "/a-1", 200, detail("1", [], token), at(1))], []),
+        ([(4, 200, card("/b-2"), at(2)), (12, 200, card("/a-1"), at(2)), (6, 200, card("/a-1"), at(2))],
+         [(BASE + "/b-2", 200, detail("2", []), at(2))], [("7", None, "h", "", 200, "application/json", '{"ok":1,"tel":"01"}', at(2))]),
+        ([(8, 200, card("/b-2"), at(3)), (0, 200, card("/a-1"), at(3)), (21, 500, None, at(3))],
+         [(BASE + "/b-2", 200, detail("2 new", []), at(3)), (BASE + "/a-1", 404, None, at(0))],
+         [("7", None, "h", "", 200, "application/json", '{"ok":1,"tel":"02"}', at(3))]),
+    ]
+    seen = []
+    for n, feed in enumerate(feeds):
+        for rows, name in zip(feed, ("index_pages", "detail_pages", "lookups")):
+            spark.createDataFrame(rows, SCHEMAS[name]).coalesce(1).write.mode("append").parquet(f"{scratch}/in/{name}.parquet")
+        job = IncrementalListings(spark, scratch + "/in", scratch + "/state", max_pages=None)
+        job.run()
+        got = job.publish(f"{scratch}/out-{n}")
+        expected = run_crawl(spark, Captures.read(spark, scratch + "/in"), f"{scratch}/batch-{n}", max_pages=None)
+        assert same(got.listings, expected.listings.select(*LISTING_COLUMNS)) and same(got.rejects, expected.rejects)
+        seen.append([(r.page_no, r.listing_code, r.phone) for r in got.listings.orderBy("page_no", "card_pos").collect()])
+    assert [len(rows) for rows in seen] == [1, 3, 4] and seen[2][0][2] == "02"
 
 
 def test_detail_stream_and_watchlist_stream(spark, data_dir, feed, scratch):
@@ -74,21 +99,28 @@ def test_detail_stream_and_watchlist_stream(spark, data_dir, feed, scratch):
     assert same(watch.answers(), page_jobs.listings_by_url(spark, f"{data_dir}/sf0.001"))
 
 
-@pytest.mark.parametrize("max_pages, per_commit", [(10, 1), (None, 50)])
-def test_resumable_crawl_reads_captures_once(spark, data_dir, scratch, max_pages, per_commit):
+@pytest.mark.parametrize("max_pages", [10, None])
+def test_resumable_crawl_reads_captures_once(spark, data_dir, scratch, max_pages):
     folder = f"{data_dir}/sf0.001"
-    first = ResumableCrawl(spark, folder, scratch + "/r", max_pages, per_commit)
+    first = ResumableCrawl(spark, folder, scratch + "/r", max_pages)
     first.run(stop_after_commits=2)
-    assert first.last_committed_page() == 2 * per_commit - 1 or first.commits()[-1]["stopped"]
-    again = ResumableCrawl(spark, scratch + "/no-captures-here", scratch + "/r", max_pages, per_commit)
+    assert first.commits() == [0, 1]
+    expected = run_crawl(spark, Captures.read(spark, folder), scratch + "/batch", max_pages=max_pages)
+    assert same(first.listings().select(*LISTING_COLUMNS), expected.listings.where("page_no < 2").select(*LISTING_COLUMNS))
+    again = ResumableCrawl(spark, scratch + "/no-captures-here", scratch + "/r", max_pages)
     again.run(stop_after_commits=1)
     again.run()
-    expected = run_crawl(spark, Captures.read(spark, folder), scratch + "/batch", max_pages=max_pages)
     assert same(again.listings().select(*LISTING_COLUMNS), expected.listings.select(*LISTING_COLUMNS))
     assert same(again.rejects(), expected.rejects)
     before = again.commits()
     again.run()
-    assert again.commits() == before
+    assert again.commits() == before == list(range(len(before)))
+
+
+def test_resumable_crawl_without_pages(spark, scratch):
+    write_tables(spark, scratch + "/in", [], [], [])
+    assert resume.site_listings_resume(spark, scratch + "/in").isEmpty()
+    assert resume.listings_resume(spark, scratch + "/in", max_pages=0).isEmpty()
 
 
 def test_resumable_crawl_rejects_a_missing_listing_once(spark, scratch):
@@ -104,19 +136,19 @@ def test_resumable_crawl_rejects_a_missing_listing_once(spark, scratch):
     assert job.rejects().where("stage = 'detail'").count() == 1
 
 
-def test_streams_keep_only_the_last_two_versions(spark, data_dir, feed, scratch):
-    from vitrina.session import list_children, path_exists
-    target, add = feed
-    if not path_exists(spark, f"{target}/detail_pages.parquet"):
-        for k in range(3):
-            add(k)
-    details = DetailRecordStream(spark, target, scratch + "/d")
-    details.run(max_files_per_trigger=1)
-    assert [n for n in list_children(spark, scratch + "/d/details") if n.startswith("v=")] == \
-        ["v=0000000002", "v=0000000003"]
-    assert same(details.records(), page_jobs.detail_records(spark, f"{data_dir}/sf0.001"))
-    job = IncrementalListings(spark, target, scratch + "/l", max_pages=40)
-    job.run(max_files_per_trigger=1)
-    assert len([n for n in list_children(spark, scratch + "/l/output") if n.startswith("v=")]) == 2
-    expected = run_crawl(spark, Captures.read(spark, f"{data_dir}/sf0.001"), scratch + "/batch", max_pages=40)
-    assert same(job.listings().select(*LISTING_COLUMNS), expected.listings.select(*LISTING_COLUMNS))
+def test_current_table_rewrites_only_what_changed(spark, scratch, monkeypatch):
+    monkeypatch.setattr(current, "COMPACT_AFTER", 3)
+    table = current.CurrentTable(spark, scratch + "/t", key="k", order=("n",))
+    schema, held = "k string, n int", {}
+    for version in range(1, 12):
+        rows = [(None if version % 4 == 0 else f"k{version % 5}", version), (f"new {version}", version)]
+        keys = spark.createDataFrame([*[(k,) for k, _ in rows], (f"new {version - 1}",)], "k string")
+        for _ in range(2):  # a batch repeated after a stop
+            table.replace(spark.createDataFrame(rows, schema), version, keys=keys)
+        held.update(rows)
+        held.pop(f"new {version - 1}", None)
+        assert sorted(map(tuple, table.read().collect()), key=str) == sorted(held.items(), key=str)
+        assert spark.read.parquet(f"{scratch}/t/v={version:010d}/rows").count() == 2
+    assert len(table.versions()) < 11
+    table.merge(spark.createDataFrame([("m", 5), ("m", 9), ("m", 7)], schema))
+    assert [r.n for r in table.read().where("k = 'm'").collect()] == [9]

@@ -51,6 +51,24 @@ def card_records(body: str, profile: SiteProfile) -> list[dict]:
     return records
 
 
+def card_links(body: str, profile: SiteProfile) -> list[dict]:
+    """Where the ordinary and the promoted cards of an index page link to, in
+    document order; ``followed`` says whether the crawl follows the link."""
+    root = parse(body)
+    wanted = set(profile.promoted_classes)
+    promoted = [card for card in root.find_all("div") if wanted <= set((card.get("class") or "").split())]
+    found = []
+    for kind, cards in ((False, root.find_all("div", class_=profile.card_class)), (True, promoted)):
+        for card in cards:
+            link = card.find("a", href=True)
+            url = resolve(profile.base_url, link.get("href")) if link is not None else None
+            if url is not None:
+                img = card.find("img")
+                src = img.get("src") if img is not None else None
+                found.append({"promoted": kind, "url": url, "followed": not src or resolve(profile.base_url, src) is not None})
+    return found
+
+
 def label_pairs(article: Element) -> list[dict]:
     """Label/value pairs of the bold-labelled paragraphs of an article.
 

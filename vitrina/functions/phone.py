@@ -12,10 +12,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A strict parser takes a body for one object exactly when it is the only item
-# of a list. VARIANT tells the number 1 from the string "1"; a member read as
-# STRING is a JSON string's own value, or another value's JSON text.
-_LIST_SCHEMA = "array<struct<ok: variant, tel: string>>"
+# A strict parser takes a body for one object exactly when a list of the body
+# and a known object has these two items: a body that closes the list itself
+# loses the known one. VARIANT tells the number 1 from the string "1"; a member
+# read as STRING is a JSON string's own value, or another value's JSON text.
+_LIST_SCHEMA = "array<struct<ok: variant, tel: string, list_end: string>>"
+_LIST_END = ',{"list_end":"here"}]'
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def ok_is_one(ok: Column) -> Column:
@@ -27,8 +30,9 @@ def ok_is_one(ok: Column) -> Column:
 def decode(body: Column) -> tuple[Column, Column]:
     """(phone, failure reason) of a usable lookup body; the reason is null
     when a phone is returned or ok equals 1 without a tel."""
-    items = F.from_json(F.concat(F.lit("["), body, F.lit("]")), _LIST_SCHEMA, {"allowSingleQuotes": "false"})
-    is_object = F.coalesce((F.size(items) == 1) & F.get(items, F.lit(0)).isNotNull(), F.lit(False))
+    items = F.from_json(F.concat(F.lit("["), body, F.lit(_LIST_END)), _LIST_SCHEMA, _STRICT)
+    is_object = F.coalesce((F.size(items) == 2) & F.get(items, F.lit(0)).isNotNull()
+                           & (F.get(items, F.lit(1))["list_end"] == "here"), F.lit(False))
     fields = F.get(items, F.lit(0))
     good = is_object & ok_is_one(fields["ok"])
     phone = F.when(good, fields["tel"])

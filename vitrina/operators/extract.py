@@ -59,6 +59,12 @@ LINK_SCHEMA = T.StructType([
     T.StructField("resolved", T.StringType()),
 ])
 
+CARD_LINK_SCHEMA = T.StructType([
+    T.StructField("promoted", T.BooleanType()),
+    T.StructField("url", T.StringType()),
+    T.StructField("followed", T.BooleanType()),
+])
+
 HEADER_SCHEMA = T.StructType([
     T.StructField("page_id", T.LongType()),
     T.StructField("full_title_raw", T.StringType()),
@@ -73,6 +79,10 @@ LABEL_SCHEMA = T.StructType([
 ])
 
 
+# Pages whose records a worker holds before it hands them back.
+PAGES_AT_ONCE = 256
+
+
 def _arrow_pass(df: DataFrame, schema: T.StructType, per_row) -> DataFrame:
     """Apply ``per_row(row_dict) -> list[dict]`` to every row, batch by batch."""
     ensure_workers_can_import(df.sparkSession)
@@ -80,17 +90,18 @@ def _arrow_pass(df: DataFrame, schema: T.StructType, per_row) -> DataFrame:
 
     def run(batches):
         for batch in batches:
-            out = []
-            for row in batch.to_pylist():
-                out.extend(per_row(row))
-            yield pa.RecordBatch.from_pylist(out, schema=arrow_schema)
+            # Few pages at a time, so that their fields never fill the worker.
+            for at in range(0, batch.num_rows, PAGES_AT_ONCE):
+                out = [r for row in batch.slice(at, PAGES_AT_ONCE).to_pylist() for r in per_row(row)]
+                yield pa.RecordBatch.from_pylist(out, schema=arrow_schema)
 
     return df.mapInArrow(run, schema)
 
 
-def extract_cards(pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
+def extract_cards(pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE, mark_unreadable: bool = False) -> DataFrame:
     """(page_no, body) -> one row per card, raw fields. A page whose markup
-    the tokenizer rejects yields no cards, like an empty page."""
+    the tokenizer rejects yields no cards, like an empty page; with
+    ``mark_unreadable`` it gives one row without a card position."""
 
     def per_row(row):
         if row["body"] is None:
@@ -98,7 +109,7 @@ def extract_cards(pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> D
         try:
             cards = page_fields.card_records(row["body"], profile)
         except MarkupError:
-            return []
+            return [{"page_no": row["page_no"]}] if mark_unreadable else []
         for card in cards:
             card["page_no"] = row["page_no"]
         return cards
@@ -106,6 +117,18 @@ def extract_cards(pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> D
     return _arrow_pass(pages.select("page_no", "body"), RAW_CARD_SCHEMA, per_row)
 
 
+def extract_card_links(pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
+    """(body) -> the resolved link of every ordinary and promoted card."""
+
+    def per_row(row):
+        try:
+            return page_fields.card_links(row["body"], profile) if row["body"] is not None else []
+        except MarkupError:
+            return []
+
+    return _arrow_pass(pages.select("body"), CARD_LINK_SCHEMA, per_row)
+
+
 def extract_details(pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE,
                     keep: tuple[str, ...] = ()) -> DataFrame:
     """(url, body, *keep) -> one raw record per page, ``keep`` columns passed
@@ -130,26 +153,35 @@ def extract_details(pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE,
     return _arrow_pass(pages.select("url", "body", *keep), schema, per_row)
 
 
-def extract_links(pages: DataFrame) -> DataFrame:
-    """(page_id, url, html) -> every link of every page, resolved against the
-    page's own URL."""
+def extract_links(pages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """(page_id, url, html, *keep) -> every link of every page, resolved against
+    ``url``, with the ``keep`` columns of its page."""
+    schema = T.StructType(LINK_SCHEMA.fields + [pages.schema[c] for c in keep])
 
     def per_row(row):
         if row["html"] is None:
             return []
-        links = page_fields.page_links(row["html"], row["url"])
-        for link in links:
-            link["page_id"] = row["page_id"]
-        return links
+        try:
+            links = page_fields.page_links(row["html"], row["url"])
+        except MarkupError:
+            return []
+        page = {c: row[c] for c in ("page_id", *keep)}
+        return [link | page for link in links]
 
-    return _arrow_pass(pages.select("page_id", "url", "html"), LINK_SCHEMA, per_row)
+    return _arrow_pass(pages.select("page_id", "url", "html", *keep), schema, per_row)
 
 
 def extract_headers(pages: DataFrame) -> DataFrame:
+    """(page_id, html) -> the first h1 and whether there is an article; a page
+    without readable markup has neither."""
+
     def per_row(row):
-        if row["html"] is None:
-            return [{"page_id": row["page_id"], "full_title_raw": None, "has_article": False}]
-        rec = page_fields.page_header(row["html"])
+        rec = {"full_title_raw": None, "has_article": False}
+        if row["html"] is not None:
+            try:
+                rec = page_fields.page_header(row["html"])
+            except MarkupError:
+                pass
         rec["page_id"] = row["page_id"]
         return [rec]
 
@@ -157,10 +189,15 @@ def extract_headers(pages: DataFrame) -> DataFrame:
 
 
 def extract_labels(pages: DataFrame) -> DataFrame:
+    """(page_id, html) -> the labels of each page's first article."""
+
     def per_row(row):
         if row["html"] is None:
             return []
-        pairs = page_fields.page_labels(row["html"])
+        try:
+            pairs = page_fields.page_labels(row["html"])
+        except MarkupError:
+            return []
         return [{"page_id": row["page_id"], "key_pos": i, **p} for i, p in enumerate(pairs)]
 
     return _arrow_pass(pages.select("page_id", "html"), LABEL_SCHEMA, per_row)

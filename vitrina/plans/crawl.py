@@ -121,7 +121,7 @@ def run_crawl(spark: SparkSession, captures: Captures, folder: str, max_pages: i
     index = step("index", lambda: standing_index_pages(captures.index_pages, plan, max_pages, stride, first_page))
 
     fetched = index.where(F.col("usable")).select("page_no", "body")
-    cards = step("cards", lambda: card_fields(extract_cards(fetched, profile)))
+    cards = step("cards", lambda: card_fields(extract_cards(fetched, profile, mark_unreadable=True)))
     linked = linked_cards(cards)
 
     requested = linked.select("url").distinct()
@@ -190,7 +190,13 @@ def reject_table(crawl: Crawl, cards: DataFrame, linked: DataFrame, details: Dat
         .when(F.col("status") >= 400, F.concat(F.lit("status "), F.col("status").cast("string")))
         .otherwise(F.lit("no body")).alias("reason"))
 
-    counted_cards = cards.where(F.col("page_no") <= limit)
+    # A page whose markup cannot be read has one row without a card position.
+    unreadable = cards.where((F.col("page_no") <= limit) & F.col("card_pos").isNull())
+    index_rejects = index_rejects.unionByName(crawl.pages.join(unreadable, "page_no", "left_semi").select(
+        "page_no", F.lit("index").alias("stage"), F.col("start").cast("string").alias("key"),
+        F.lit("markup rejected").alias("reason")))
+
+    counted_cards = cards.where((F.col("page_no") <= limit) & F.col("card_pos").isNotNull())
     card_rejects = counted_cards.where(~is_linked()).select(
         "page_no",
         F.lit("card").alias("stage"),

@@ -58,7 +58,7 @@ def full_export_run(spark: SparkSession, folder: str, max_pages: int | None = FU
     """Crawl up to 100 pages, then write JSON Lines, CSV and the wide table
     from that one result. One row: n_listings, n_columns, stop_page.
     Re-running into the same ``out`` replaces the earlier output."""
-    run = crawl(spark, folder, max_pages)
+    run = crawl(spark, folder, max_pages, until="rejects")
     out = out or f"{run.folder}/export"
     result = export.export_run(run.listings, out)
     counts = run.listings.agg(F.count(F.lit(1)).alias("n_listings"))

@@ -24,13 +24,14 @@ def crawl(spark: SparkSession, folder: str, max_pages: int | None = DEFAULT_MAX_
 
 
 def listings(spark: SparkSession, folder: str, max_pages: int | None = DEFAULT_MAX_PAGES) -> DataFrame:
-    """One record per surviving card, stopping at the first empty page."""
-    return crawl(spark, folder, max_pages).listings
+    """One record per surviving card, stopping at the first empty page; the
+    rejects are written next to the listings."""
+    return crawl(spark, folder, max_pages, until="rejects").listings
 
 
 def listings_all_pages(spark: SparkSession, folder: str, max_pages: int | None = DEFAULT_MAX_PAGES) -> DataFrame:
     """The crawl with the stop turned off: every planned page contributes."""
-    return crawl(spark, folder, max_pages, stop_at_empty_page=False).listings
+    return crawl(spark, folder, max_pages, stop_at_empty_page=False, until="rejects").listings
 
 
 def site_listings(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,6 +12,7 @@ from ..operators.cards import is_linked
 from ..operators.details import RECORD_COLUMNS, detail_records as public_records
 from ..operators.details import parse_details, token_due
 from ..operators.enrich import decoded_lookups, join_phone
+from ..operators.extract import extract_card_links
 from ..operators.extract import extract_cards as card_pass
 from ..plans.crawl import DEFAULT_MAX_PAGES, resolve_max_pages
 from ..profile import DEFAULT_PROFILE, SiteProfile
@@ -22,6 +23,7 @@ from ..sources.captures import (
     Captures,
     plan_pages,
     read_table,
+    standing_captures,
     standing_detail_pages,
     standing_index_pages,
     standing_lookups,
@@ -307,31 +309,52 @@ def attribute_coverage(spark: SparkSession, folder: str) -> DataFrame:
 def listings_by_url(spark: SparkSession, folder: str) -> DataFrame:
     """One answer per watchlist request: detail fields, gallery and phone of
     the listing page at exactly that URL, with no card fields."""
-    watchlist = read_table(spark, folder, "watchlist")
-    requested = watchlist.where(F.col("url").isNotNull()).select("url").distinct()
-    standing = filter_then_reduce(read_table(spark, folder, "detail_pages"), requested, ["url"],
-                                  standing_detail_pages)
+    requests = read_table(spark, folder, "watchlist").select("request_id", "url")
+    return look_up_urls(requests, read_table(spark, folder, "detail_pages"), read_table(spark, folder, "lookups"))
+
+
+def look_up_urls(requests: DataFrame, detail_pages: DataFrame, lookups: DataFrame,
+                 profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
+    """Detail fields, gallery and phone for the ``url`` of every row of any table;
+    all rows and columns of ``requests`` stay."""
+    spark = requests.sparkSession
+    requested = requests.where(F.col("url").isNotNull()).select("url").distinct()
+    standing = filter_then_reduce(detail_pages, requested, ["url"], standing_detail_pages)
     out = new_run_folder(spark, "by-url")
-    write_table(parse_details(standing), f"{out}/details")
+    write_table(parse_details(standing, profile), f"{out}/details")
     details = spark.read.parquet(f"{out}/details")
     due = details.where(F.col("yields") & token_due()).select("ajax_data.*").distinct()
-    lookups = decoded_lookups(filter_then_reduce(read_table(spark, folder, "lookups"), due, TOKEN_COLUMNS,
-                                                 standing_lookups, null_safe=True))
-    return answer_requests(watchlist, details, lookups)
+    decoded = decoded_lookups(filter_then_reduce(lookups, due, TOKEN_COLUMNS, standing_lookups, null_safe=True))
+    return answer_requests(requests, details, decoded)
 
 
-def answer_requests(watchlist: DataFrame, details: DataFrame, lookups: DataFrame) -> DataFrame:
+def answer_requests(requests: DataFrame, details: DataFrame, lookups: DataFrame) -> DataFrame:
     """Join requests to parsed pages (on the URL exactly as given) and to
     decoded lookups (on the token, nulls matching nulls)."""
     found = F.coalesce(F.col("yields"), F.lit(False))
     rec = details.select("url", "yields", *RECORD_COLUMNS)
-    joined = watchlist.select("request_id", "url").join(rec, "url", "left")
+    joined = requests.join(rec, "url", "left")
     answered = join_phone(joined.withColumn("ajax_data", F.when(found, F.col("ajax_data"))), lookups)
     return answered.select(
-        "request_id", "url", found.alias("found"),
+        *requests.columns, found.alias("found"),
         *[F.when(found, F.col(c)).alias(c) for c in
           ["listing_code", "full_title", "attributes", "description", "contact_name", "date", "images",
            "ajax_data"]],
         F.col("lookup_phone").alias("phone"),
         "phone_attempted",
     )
+
+
+def promoted_listings(spark: SparkSession, folder: str, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
+    """The listings behind promoted cards, which the crawl skips: how many such
+    cards link to each URL, whether an ordinary card does too, and what the
+    listing page says. Every captured index page counts."""
+    out = new_run_folder(spark, "promoted")
+    standing = standing_captures(read_table(spark, folder, "index_pages"), "start").where("usable")
+    write_table(extract_card_links(standing, profile), f"{out}/links")
+    n_cards = F.count(F.when(F.col("promoted"), 1))
+    urls = spark.read.parquet(f"{out}/links").groupBy("url").agg(
+        n_cards.alias("n_cards"), F.max(~F.col("promoted") & F.col("followed")).alias("in_crawl")).where("n_cards > 0")
+    write_table(urls, f"{out}/urls")
+    return look_up_urls(spark.read.parquet(f"{out}/urls"), read_table(spark, folder, "detail_pages"),
+                        read_table(spark, folder, "lookups"), profile)

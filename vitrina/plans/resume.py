@@ -1,16 +1,12 @@
 """The full crawl as a restartable batch job that commits page by page.
 
-The captures are read once: the crawl's tables are prepared in the state
-folder, each kept from the moment it is finished, and laid out by page. Then
-listings and rejects are committed in page order, ``pages_per_commit`` pages at
-a time. A commit counts from the moment its record (last committed page, and
-whether the crawl ends there) is written, so a stop can leave pages half
-written but never half committed. A restart goes on with the first table that
-is missing or the first page that is not committed; after the last page it
+The captures are read once: the crawl's tables are prepared in the state folder,
+each kept from the moment it is finished, and the listings and rejects are laid
+out by page. A page is committed by one empty file that bears its number, so that
+a commit is whole or absent and costs no Spark job; the committed tables are the
+prepared rows up to the last such page. A restart goes on with the first table
+that is missing or the first page that is not committed; after the last page it
 changes nothing.
-
-With thousands of pages, raise ``pages_per_commit``: every commit writes three
-small tables.
 """
 
 from __future__ import annotations
@@ -20,11 +16,11 @@ from pyspark.sql import functions as F
 
 from ..operators.enrich import LISTING_COLUMNS
 from ..profile import DEFAULT_PROFILE, SiteProfile
-from ..session import list_children, new_run_folder, path_exists, write_table
+from ..session import hadoop_fs, list_children, new_run_folder, path_exists, write_table
 from ..sources.captures import Captures
 from .crawl import DEFAULT_MAX_PAGES, run_crawl
 
-_BLOCK = "block="
+_PAGE = "page="
 _COMMITTED = ("listings", "rejects")
 
 
@@ -32,34 +28,24 @@ class ResumableCrawl:
     """``max_pages=None`` plans every offset the captures reach."""
 
     def __init__(self, spark: SparkSession, source: str, state: str, max_pages: int | None = DEFAULT_MAX_PAGES,
-                 pages_per_commit: int = 1, profile: SiteProfile = DEFAULT_PROFILE):
+                 profile: SiteProfile = DEFAULT_PROFILE):
         self.spark = spark
         self.source = source
         self.state = state.rstrip("/")
-        self.pages_per_commit = pages_per_commit
         self.profile = profile
         self.max_pages = max_pages
         self.prepared = f"{self.state}/prepared-{'all' if max_pages is None else max_pages}"
 
-    def _folders(self, name: str) -> list[str]:
-        """Folders of the committed blocks, in page order."""
-        blocks = [b for b in list_children(self.spark, f"{self.state}/commits")
-                  if b.startswith(_BLOCK) and path_exists(self.spark, f"{self.state}/commits/{b}/_SUCCESS")]
-        return [f"{self.state}/{name}/{b}" for b in blocks]
-
-    def commits(self) -> list[dict]:
-        """Committed blocks in page order: first_page, last_page, stopped."""
-        folders = self._folders("commits")
-        rows = self.spark.read.parquet(*folders).collect() if folders else []
-        return sorted((r.asDict() for r in rows), key=lambda c: c["first_page"])
+    def commits(self) -> list[int]:
+        """The committed pages, in order."""
+        return [int(name[len(_PAGE):]) for name in list_children(self.spark, f"{self.prepared}/commits") if name.startswith(_PAGE)]
 
     def last_committed_page(self) -> int | None:
-        commits = self.commits()
-        return commits[-1]["last_page"] if commits else None
+        return max(self.commits(), default=None)
 
-    def _prepare(self) -> tuple[int, bool]:
+    def _prepare(self) -> int:
         """Prepare the tables to commit from; returns the last page to commit
-        and whether the crawl stops there at an empty page."""
+        (-1 without any), which is the first empty one if there is one."""
         plan = f"{self.prepared}/plan"
         if not path_exists(self.spark, f"{plan}/_SUCCESS"):
             crawl = run_crawl(self.spark, Captures.read(self.spark, self.source), f"{self.prepared}/crawl",
@@ -68,43 +54,29 @@ class ResumableCrawl:
                 by_page = crawl.table(name).repartitionByRange("page_no").sortWithinPartitions("page_no")
                 write_table(by_page, f"{self.prepared}/{name}")
             stop = F.min(F.when(F.col("empty"), F.col("page_no")))
-            write_table(crawl.pages.agg(F.coalesce(stop, F.lit(crawl.max_pages - 1)).cast("long").alias("last_page"),
-                                        stop.isNotNull().alias("stopped")), plan)
-        return tuple(self.spark.read.parquet(plan).first())
+            write_table(crawl.pages.agg(F.coalesce(stop, F.lit(crawl.max_pages - 1)).cast("long").alias("last_page")), plan)
+        return self.spark.read.parquet(plan).first()[0]
 
     def run(self, stop_after_commits: int | None = None) -> None:
-        """Commit the remaining pages (at most ``stop_after_commits`` times,
-        as an outside stop would)."""
-        commits = self.commits()
-        if commits and commits[-1]["stopped"]:
-            return
-        end, stopped = self._prepare()
-        first = commits[-1]["last_page"] + 1 if commits else 0
-        done = 0
-        while first <= end and done != stop_after_commits:
-            last = min(first + self.pages_per_commit - 1, end)
-            self._commit(first, last, stopped and last == end)
-            first, done = last + 1, done + 1
-
-    def _commit(self, first: int, last: int, stopped: bool) -> None:
-        block = f"{_BLOCK}{first:012d}"
-        for name in _COMMITTED:
-            rows = self.spark.read.parquet(f"{self.prepared}/{name}").where(F.col("page_no").between(first, last))
-            write_table(rows.coalesce(1) if first == last else rows, f"{self.state}/{name}/{block}")
-        record = self.spark.range(1).select(F.lit(first).cast("long").alias("first_page"),
-                                            F.lit(last).cast("long").alias("last_page"), F.lit(stopped).alias("stopped"))
-        write_table(record.coalesce(1), f"{self.state}/commits/{block}")
-
-    def _committed(self, name: str) -> DataFrame | None:
-        folders = self._folders(name)
-        return self.spark.read.parquet(*folders) if folders else None
-
-    def listings(self) -> DataFrame | None:
+        """Commit the remaining pages (at most ``stop_after_commits``, as an
+        outside stop would)."""
+        end = self._prepare()
+        last = self.last_committed_page()
+        first = 0 if last is None else last + 1
+        until = end + 1 if stop_after_commits is None else min(end + 1, first + stop_after_commits)
+        for page in range(first, until):
+            fs, path = hadoop_fs(self.spark, f"{self.prepared}/commits/{_PAGE}{page:012d}")
+            fs.create(path, False).close()
+
+    def _committed(self, name: str) -> DataFrame:
+        last = self.last_committed_page()
+        return self.spark.read.parquet(f"{self.prepared}/{name}").where(F.col("page_no") <= F.lit(-1 if last is None else last))
+
+    def listings(self) -> DataFrame:
         return self._committed("listings")
 
-    def rejects(self) -> DataFrame | None:
-        rows = self._committed("rejects")
-        return None if rows is None else rows.drop("page_no")
+    def rejects(self) -> DataFrame:
+        return self._committed("rejects").drop("page_no")
 
 
 def listings_resume(spark: SparkSession, folder: str, max_pages: int | None = DEFAULT_MAX_PAGES) -> DataFrame:
@@ -113,3 +85,8 @@ def listings_resume(spark: SparkSession, folder: str, max_pages: int | None = DE
     job = ResumableCrawl(spark, folder, new_run_folder(spark, "resumable"), max_pages)
     job.run()
     return job.listings().select(*LISTING_COLUMNS)
+
+
+def site_listings_resume(spark: SparkSession, folder: str) -> DataFrame:
+    """The restartable crawl over every offset the index captures reach."""
+    return listings_resume(spark, folder, max_pages=None)

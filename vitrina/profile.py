@@ -13,6 +13,8 @@ class SiteProfile:
     stride: int = 4
     # Index page: one card per div whose class list is exactly this.
     card_class: str = "nobj prod"
+    # Promoted cards have these classes in any order, possibly among others.
+    promoted_classes: tuple[str, ...] = ("nobj", "prod", "vip")
     category_class: str = "catshwopen"
     price_class: str = "sprice"
     # Listing page.

@@ -141,14 +141,19 @@ def standing_index_pages(index_pages: DataFrame, plan: DataFrame, max_pages: int
 
 def standing_detail_pages(detail_pages: DataFrame) -> DataFrame:
     """The standing capture of every distinct URL (compared exactly)."""
-    ranked = detail_pages.groupBy("url").agg(F.max(F.struct(
+    return standing_captures(detail_pages, "url")
+
+
+def standing_captures(pages: DataFrame, key: str) -> DataFrame:
+    """The standing capture of every distinct key of an index- or listing-page log."""
+    ranked = pages.groupBy(key).agg(F.max(F.struct(
         F.col("fetched_at"),
         usable_response(F.col("status"), F.col("body")).alias("usable"),
         F.col("body"),
         F.col("status"),
     )).alias("s"))
     return ranked.select(
-        "url",
+        key,
         F.col("s.status").alias("status"),
         F.col("s.fetched_at").alias("fetched_at"),
         F.col("s.usable").alias("usable"),

@@ -1,16 +1,16 @@
 """Streaming jobs over the capture logs.
 
-* ``IncrementalListings`` keeps the listings table (and its rejects) current
-  while index, listing-page and lookup captures arrive.
+* ``IncrementalListings`` keeps the listings table current while index,
+  listing-page and lookup captures arrive.
 * ``DetailRecordStream`` keeps the parsed record of every URL's standing
   capture.
 * ``WatchlistStream`` answers single-listing URL requests as they arrive,
   revising answers when a later capture changes the standing one.
 
-Each micro-batch ``b`` upserts the keys it touched into versioned tables
-(version ``b + 1``) and then publishes its output as version ``b + 1``; a
-batch replayed after a stop rewrites the same versions from the same
-older ones, so restarts neither lose nor duplicate rows.
+Micro-batch ``b`` changes the keys it touches in versioned tables, as version
+``b + 1``; a batch repeated after a stop writes the same versions again, so
+restarts neither lose nor duplicate rows. What follows from the captures is
+computed anew only for the index pages or requests that a batch touches.
 """
 
 from __future__ import annotations
@@ -18,45 +18,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.cards import card_fields
-from ..operators.details import detail_records, parse_details
-from ..operators.enrich import decoded_lookups
+from ..operators.cards import card_fields, linked_cards
+from ..operators.details import detail_records, parse_details, token_due
+from ..operators.enrich import LISTING_COLUMNS, decoded_lookups, join_details, join_phone, overlay
 from ..operators.extract import extract_cards
-from ..plans.crawl import DEFAULT_MAX_PAGES, Crawl, assemble
+from ..plans.crawl import DEFAULT_MAX_PAGES, Crawl, page_table, reject_table
 from ..plans.page_jobs import answer_requests
 from ..profile import DEFAULT_PROFILE, SiteProfile
-from ..session import list_children, path_exists, remove_own_folder, write_table
+from ..session import null_safe_condition, write_table
 from ..sources.captures import TOKEN_COLUMNS, plan_pages
 from .captures import run_stream, table
 
 
-def _version_folder(root: str, version: int) -> str:
-    return f"{root}/v={version:010d}"
-
-
-class _Published:
-    """Output versions one job published in this run; all but the newest two
-    are dropped (readers take the newest committed one)."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
-        self.versions: list[int] = []
-
-    def committed(self, version: int) -> None:
-        self.versions.append(version)
-        for old in sorted(v for v in set(self.versions) if v < version)[:-1]:
-            remove_own_folder(self.spark, _version_folder(self.root, old))
-            self.versions = [v for v in self.versions if v != old]
-
-
-def latest_output(spark: SparkSession, root: str, marker: str) -> str | None:
-    """The newest published output version (its ``marker`` table committed)."""
-    done = [name for name in list_children(spark, root)
-            if name.startswith("v=") and path_exists(spark, f"{root}/{name}/{marker}/_SUCCESS")]
-    return f"{root}/{done[-1]}" if done else None
-
-
 class _CaptureTables:
     def __init__(self, spark: SparkSession, state: str, profile: SiteProfile):
         self.spark = spark
@@ -78,11 +51,12 @@ class _CaptureTables:
         stride = self.profile.stride
         index = updates.where(F.col("kind") == "index")
         if not index.isEmpty():
-            rows = index.select((F.col("start") / stride).cast("long").alias("page_no"), "start", "status",
-                                "fetched_at", "usable", "body")
-            self.index.replace(rows, version)
+            planned = F.when((F.col("start") >= 0) & (F.col("start") % stride == 0), (F.col("start") / stride).cast("long"))
+            rows = index.select(planned.alias("page_no"), "start", "status", "fetched_at", "usable", "body")
+            self.index.replace(rows.drop("body"), version)
+            rows = rows.where("page_no IS NOT NULL")
             fetched = rows.where(F.col("usable")).select("page_no", "body")
-            self.cards.replace(card_fields(extract_cards(fetched, self.profile)), version,
+            self.cards.replace(card_fields(extract_cards(fetched, self.profile, mark_unreadable=True)), version,
                                keys=rows.select("page_no"))
         detail = updates.where(F.col("kind") == "detail")
         if not detail.isEmpty():
@@ -96,15 +70,11 @@ class _CaptureTables:
         if not watch.isEmpty():
             self.watch.replace(watch.select("request_id", "url"), version)
 
-    def current_index(self, max_pages: int) -> DataFrame:
-        plan = plan_pages(self.spark, max_pages, self.profile.stride)
+    def current_index(self) -> DataFrame:
         stored = self.index.read()
         if stored is None:
-            stored = self._empty_standing("start bigint").drop("content_type", "has_body")
-        stored = stored.drop("page_no")
-        joined = plan.join(stored, "start", "left")
-        return joined.select("page_no", "start", "status", "fetched_at",
-                             F.coalesce(F.col("usable"), F.lit(False)).alias("usable"), "body")
+            return self.spark.createDataFrame([], "page_no bigint, start bigint, status int, fetched_at timestamp_ntz, usable boolean")
+        return stored
 
     def current_cards(self) -> DataFrame:
         stored = self.cards.read()
@@ -134,9 +104,13 @@ class _CaptureTables:
 
 
 class IncrementalListings:
-    """The listings table kept current from capture streams."""
+    """The listings table kept current from capture streams.
+
+    The listings of every page are kept, also those after the first empty page;
+    reading applies the stop. ``max_pages=None`` plans every page that the
+    captures read so far reach, so that the site may grow."""
 
-    def __init__(self, spark: SparkSession, source: str, state: str, max_pages: int = DEFAULT_MAX_PAGES,
+    def __init__(self, spark: SparkSession, source: str, state: str, max_pages: int | None = DEFAULT_MAX_PAGES,
                  profile: SiteProfile = DEFAULT_PROFILE):
         self.spark = spark
         self.source = source
@@ -144,28 +118,62 @@ class IncrementalListings:
         self.max_pages = max_pages
         self.profile = profile
         self.tables = _CaptureTables(spark, state, profile)
-        self.output = f"{state}/output"
-        self._published = _Published(spark, self.output)
+        self.pages = table(spark, state, "pages", ["page_no"])
+        self.found = table(spark, state, "found", ["page_no"])
+
+    def _touched(self, updates: DataFrame) -> DataFrame:
+        """Pages whose captures, listing pages or lookups the updates may change."""
+        stride = self.profile.stride
+        index = updates.where((F.col("kind") == "index") & (F.col("start") >= 0) & (F.col("start") % stride == 0))
+        tokens = updates.where("kind = 'lookup'").select(*TOKEN_COLUMNS)
+        due = self.tables.current_details().where(F.col("yields") & token_due()).select("url", "ajax_data.*")
+        urls = (updates.where("kind = 'detail'").select("url")
+                .union(due.join(tokens, null_safe_condition(due, tokens, TOKEN_COLUMNS), "left_semi").select("url")))
+        linking = linked_cards(self.tables.current_cards()).join(urls, "url", "left_semi").select("page_no")
+        return index.select((F.col("start") / stride).cast("long").alias("page_no")).union(linking).distinct()
 
     def on_batch(self, updates: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
         self.tables.upsert(updates, version)
-        crawl = Crawl(self.spark, _version_folder(self.output, version), self.max_pages, True)
-        assemble(crawl, self.tables.current_index(self.max_pages), self.tables.current_cards(),
-                 self.tables.current_details(), self.tables.current_lookups())
-        self._published.committed(version)
+        path = write_table(self._touched(updates), f"{self.state}/touched/v={version:010d}")
+        touched = self.spark.read.parquet(path)
+        linked = linked_cards(self.tables.current_cards()).join(touched, "page_no", "left_semi")
+        details = self.tables.current_details().join(linked.select("url"), "url", "left_semi")
+        index = self.tables.current_index().join(touched, "page_no", "left_semi")
+        self.pages.replace(page_table(index, linked, details), version, keys=touched)
+        rows = overlay(join_phone(join_details(linked, details), self.tables.current_lookups()))
+        self.found.replace(rows, version, keys=touched)
 
     def run(self, max_files_per_trigger: int | None = None, stop_after_batches: int | None = None) -> None:
         run_stream(self.spark, self.source, self.state, ("index", "detail", "lookup"), self.on_batch,
                    self.max_pages, self.profile.stride, max_files_per_trigger, stop_after_batches)
 
-    def listings(self) -> DataFrame | None:
-        folder = latest_output(self.spark, self.output, "rejects")
-        return None if folder is None else self.spark.read.parquet(f"{folder}/listings")
-
-    def rejects(self) -> DataFrame | None:
-        folder = latest_output(self.spark, self.output, "rejects")
-        return None if folder is None else self.spark.read.parquet(f"{folder}/rejects").drop("page_no")
+    def planned_pages(self) -> int:
+        if self.max_pages is not None:
+            return self.max_pages
+        last = self.tables.current_index().agg(F.max("start")).first()[0]
+        return 0 if last is None or last < 0 else last // self.profile.stride + 1
+
+    def publish(self, folder: str) -> Crawl:
+        """Write the tables of a finished crawl (pages, listings and rejects) as
+        of now."""
+        planned = self.planned_pages()
+        crawl = Crawl(self.spark, folder, planned, True)
+        plan = plan_pages(self.spark, planned, self.profile.stride)
+        known = self.pages.read()
+        if known is None:
+            known = page_table(self.tables.current_index(), linked_cards(self.tables.current_cards()), self.tables.current_details())
+        pages = plan.join(known.drop("start"), "page_no", "left")
+        write_table(pages.fillna(False, ["fetched"]).fillna(0, ["linked_cards", "kept_cards"]).fillna(True, ["empty"]), f"{folder}/pages")
+        rows = self.found.read()
+        if rows is None:
+            rows = overlay(join_phone(join_details(linked_cards(self.tables.current_cards()), self.tables.current_details()),
+                                      self.tables.current_lookups()))
+        write_table(rows.where(F.col("page_no") < crawl.page_limit()).select(*LISTING_COLUMNS), f"{folder}/listings")
+        cards = self.tables.current_cards()
+        write_table(reject_table(crawl, cards, linked_cards(cards), self.tables.current_details(), self.tables.current_lookups()),
+                    f"{folder}/rejects")
+        return crawl
 
 
 class DetailRecordStream:
@@ -196,21 +204,23 @@ class WatchlistStream:
         self.source = source
         self.state = state
         self.tables = _CaptureTables(spark, state, profile)
-        self.output = f"{state}/answers"
-        self._published = _Published(spark, self.output)
+        self.output = table(spark, state, "answers", ["request_id"])
 
     def on_batch(self, updates: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
         self.tables.upsert(updates, version)
-        answers = answer_requests(self.tables.current_watch(), self.tables.current_details(),
-                                  self.tables.current_lookups())
-        write_table(answers, f"{_version_folder(self.output, version)}/answers")
-        self._published.committed(version)
+        watch, details = self.tables.current_watch(), self.tables.current_details()
+        tokens = updates.where("kind = 'lookup'").select(*TOKEN_COLUMNS)
+        due = details.where(F.col("yields") & token_due()).select("url", "ajax_data.*")
+        urls = (updates.where("kind = 'detail'").select("url")
+                .union(due.join(tokens, null_safe_condition(due, tokens, TOKEN_COLUMNS), "left_semi").select("url")))
+        asked = updates.where("kind = 'watch'").select("request_id")
+        touched = watch.join(urls, "url", "left_semi").select("request_id").union(asked).distinct()
+        self.output.replace(answer_requests(watch.join(touched, "request_id", "left_semi"), details, self.tables.current_lookups()), version)
 
     def run(self, max_files_per_trigger: int | None = None, stop_after_batches: int | None = None) -> None:
         run_stream(self.spark, self.source, self.state, ("watch", "detail", "lookup"), self.on_batch,
                    max_files_per_trigger=max_files_per_trigger, stop_after_batches=stop_after_batches)
 
     def answers(self) -> DataFrame | None:
-        folder = latest_output(self.spark, self.output, "answers")
-        return None if folder is None else self.spark.read.parquet(f"{folder}/answers")
+        return self.output.read()
