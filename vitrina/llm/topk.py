@@ -39,23 +39,35 @@ def block_top(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queri
     n, dims = vectors.shape
     rising = np.argsort(vectors, axis=0, kind="stable")
     lists = np.take_along_axis(vectors, rising, 0)
+    largest = float(np.abs(vectors).max(initial=0)) * float(np.abs(queries).max(initial=0)) * dims
+    # Floating-point products are faster, and exact as long as no sum leaves the range of whole numbers.
+    exact = np.float32 if largest < 2 ** 24 else np.float64 if largest < 2 ** 53 else np.int64
+    table = vectors.astype(exact)
     for query_id, query in zip(query_ids, queries):
         used = np.flatnonzero(query)
         up = query[used] > 0
         met = ids == query_id
         found_ids, found = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        depth, stride = 0, step
+        depth, stride, scores = 0, step, None
         while depth < n:
             reach = min(n, depth + stride)
+            fresh = ~met
             if len(used) and reach < n:
                 rows = np.arange(depth, reach)
-                new = np.unique(rising[np.where(up, n - 1 - rows[:, None], rows[:, None]), used])
-                new = new[~met[new]]
+                here = np.zeros(n, bool)
+                here[rising[np.where(up, n - 1 - rows[:, None], rows[:, None]), used]] = True
+                fresh &= here
             else:
-                reach, new = n, np.flatnonzero(~met)
-            met[new] = True
-            found_ids = np.concatenate([found_ids, ids[new]])
-            found = np.concatenate([found, vectors[new] @ query])
+                reach = n
+            new = np.flatnonzero(fresh)
+            met |= fresh
+            if scores is None and len(new) * 16 > n:  # so many that one product over the block costs less
+                scores = table @ query.astype(exact)
+            more = (table[new] @ query.astype(exact) if scores is None else scores[new]).astype(np.int64)
+            if len(more) > k:
+                high = more >= np.partition(more, len(more) - k)[len(more) - k]
+                new, more = new[high], more[high]
+            found_ids, found = np.concatenate([found_ids, ids[new]]), np.concatenate([found, more])
             best = np.lexsort((found_ids, -found))[:k]
             found_ids, found = found_ids[best], found[best]
             if reach < n and len(found) == k:
