@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrina.llm.common import read_table
+from vitrina.llm.common import read_table, stored
 from vitrina.session import ensure_workers_can_import, new_run_folder
 
 END = "\r\n\r\n"
@@ -99,16 +99,12 @@ def write_archives(pages: DataFrame, path: str, segment_bytes: int = SEGMENT_BYT
     rows = pages.groupBy(*_KEY).agg(F.count("*").alias("copies"))
     name = lambda key, copy: F.concat_ws(":", F.lit("urn:page"), F.coalesce(key["page_id"].cast("string"), F.lit("")),
                                          F.col("sha1"), F.hex(F.xxhash64(key["url"])), copy.cast("string"))
-    chosen = rows.groupBy("sha1").agg(F.max(F.struct("page_id", "url")).alias("kept"))
+    # Copies of a payload meet before the shuffle; one of them goes on, with the row that it stands for.
+    chosen = pages.groupBy("sha1").agg(F.max(F.struct(*_KEY[:2])).alias("kept"), F.first("html").alias("html"))
     same = lambda a, b: a["page_id"].eqNullSafe(b["page_id"]) & a["url"].eqNullSafe(b["url"])
     responses = chosen.select("sha1", F.col("kept.page_id").alias("page_id"), F.col("kept.url").alias("url"),
-                              name(F.col("kept"), F.lit(1)).alias("record_id"), F.lit(None).cast("string").alias("refers_to_id"))
-    # One of several rows that are alike carries the payload.
-    bodies = (pages.alias("p").join(responses.alias("r"), (F.col("p.sha1") == F.col("r.sha1"))
-                                    & F.col("p.page_id").eqNullSafe(F.col("r.page_id"))
-                                    & F.col("p.url").eqNullSafe(F.col("r.url")))
-              .select("r.*", "p.html").dropDuplicates(["record_id"]))
-    revisits = (rows.join(chosen, "sha1")
+                              name(F.col("kept"), F.lit(1)).alias("record_id"), F.lit(None).cast("string").alias("refers_to_id"), "html")
+    revisits = (rows.join(chosen.drop("html"), "sha1")
                 .withColumn("first", F.when(same(F.col("kept"), {k: F.col(k) for k in _KEY}), 2).otherwise(1))
                 .where("copies >= first").withColumn("copy", F.explode(F.sequence(F.col("first"), F.col("copies").cast("int"))))
                 .select("sha1", "page_id", "url", name({k: F.col(k) for k in _KEY}, F.col("copy")).alias("record_id"),
@@ -120,7 +116,7 @@ def write_archives(pages: DataFrame, path: str, segment_bytes: int = SEGMENT_BYT
                 out = [r for row in batch.slice(at, 256).to_pylist() for r in page_records(row, segment_bytes)]
                 yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], names=["record"])
 
-    records = bodies.unionByName(revisits).mapInArrow(run, "record binary")
+    records = responses.unionByName(revisits).mapInArrow(run, "record binary")
     (records.select(F.col("record").cast("string")).write.option("lineSep", END).option("compression", "gzip")
      .option("maxRecordsPerFile", RECORDS_PER_FILE).text(path))
 
@@ -230,13 +226,13 @@ def archive_report(spark: SparkSession, folder: str) -> DataFrame:
     and whether it is stored itself or refers to another page's copy."""
     path = new_run_folder(spark, "warc")
     write_archives(read_table(spark, folder, "pages"), path)
-    read = read_archives(spark, path).drop("payload")
+    read = stored(read_archives(spark, path).drop("payload"), "warc-records")
     page = lambda c: F.split(c, ":")[2].try_cast("long")
-    stored = read.where("record_type = 'response'")
-    target = stored.select(F.col("record_id").alias("refers_to_id"), F.col("payload_bytes").alias("bytes"),
+    whole = read.where("record_type = 'response'")
+    target = whole.select(F.col("record_id").alias("refers_to_id"), F.col("payload_bytes").alias("bytes"),
                            F.col("payload_digest").alias("digest"))
     revisits = read.where("record_type = 'revisit'").join(target, "refers_to_id")
-    return stored.select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+    return whole.select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
                          F.lit(None).cast("long").alias("refers_to")).unionByName(
         revisits.select(page("record_id").alias("page_id"), F.col("bytes").alias("payload_bytes"),
                         F.col("digest").alias("payload_digest"), "record_type", page("refers_to_id").alias("refers_to")))
