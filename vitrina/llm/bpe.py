@@ -32,13 +32,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vitrina.llm.common import read_table, slices, with_text_columns
+from vitrina.llm.common import read_table, slices, stored, with_text_columns
 from vitrina.session import ensure_workers_can_import
 
 #: Words that the automaton holds at most; the others are merged when met.
 LEXICON_WORDS = 1 << 18
 #: Chunks whose ids a Python worker remembers before it starts over, some 300 MB.
 REMEMBERED = 800_000
+#: Distinct words that a task counts before it passes them on.
+COUNTED_AT_ONCE = 400_000
 
 #: Unicode white space, which separates chunks.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -243,20 +245,32 @@ def worker_encoder(lexicon: str, vocabulary) -> Encoder:
 
 
 def frequent_words(docs: DataFrame, text_col: str, limit: int) -> list[str]:
-    """The corpus' most frequent words, counted over all texts; ties by word."""
+    """The corpus' most frequent words, counted over all texts, at most ``limit``.
+
+    Of words that are equally frequent, all are taken or none."""
     ensure_workers_can_import(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: Counter = Counter()
+        counted = lambda: pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())],
+                                                     names=["word", "n"])
         for batch in batches:
-            counts: Counter = Counter()
             for part in slices(batch, 0):
                 counts.update(chain.from_iterable((x or "").split() for x in part.column(0).to_pylist()))
-            yield pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()),
-                                              pa.array(counts.values(), pa.int64())], names=["word", "n"])
+                if len(counts) > COUNTED_AT_ONCE:
+                    yield counted()
+                    counts.clear()
+        yield counted()
 
     counted = docs.select(text_col).mapInArrow(run, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    top = counted.where((F.length("word") <= 64) & (F.col("n") > 1)).orderBy(F.desc("n"), "word").limit(limit)
-    return [r["word"] for r in top.collect()]
+    counted = stored(counted.where((F.length("word") <= 64) & (F.col("n") > 1)), "word-counts")
+    least, taken = None, 0
+    for n, size in counted.groupBy("n").count().orderBy(F.desc("n")).toLocalIterator():
+        taken += size
+        if taken > limit:
+            break
+        least = n
+    return [] if least is None else counted.where(F.col("n") >= least).select("word").toArrow().column(0).to_pylist()
 
 
 def build_lexicon(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text", limit: int = LEXICON_WORDS) -> str:
