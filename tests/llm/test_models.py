@@ -73,8 +73,12 @@ def test_tagger_on_held_out_documents(spark):
     tagger = toxicity.fit_tagger(docs, labels.where("doc_id % 4 != 2"))
     scored = toxicity.score_toxicity(docs, tagger, spans_col="spans").where("doc_id % 4 = 2").collect()
     assert len(scored) == 150 and all((r.toxicity >= 0.3) == (r.doc_id % 6 == 0) for r in scored)
-    one = next(r for r in scored if r.doc_id % 6 == 0)
-    assert {one.text.split()[i] for s in one.spans for i in range(s.start, s.end)} <= set(bad)
+    for r in scored:
+        assert {w for s in r.spans for w in r.text[s.start:s.end].split()} <= set(bad)
+    # A known term is found within a run without spaces, behind punctuation and in capitals.
+    hidden = [f"{'日本語の文章です' * 3}grumblefoo{'が続きます' * 4}", f"{plain[0]}/GRUMBLEFOO.{plain[1]}", "日本語の文章です" * 8]
+    _, _, scores = tagger.tag(hidden)
+    assert scores[0] >= 0.3 and scores[1] >= 0.3 and scores[2] < 0.3
 
 
 def test_tagger_without_labels(spark):

@@ -87,12 +87,13 @@ def seen_transitions(layout: Layout, states: np.ndarray) -> np.ndarray:
 
 
 def fit(layout: Layout, items: np.ndarray, rows: np.ndarray, flat: np.ndarray, size: int, states: np.ndarray,
-        steps: int, rate: float, bias: float = 0.0, penalty: float = 0.05) -> tuple[np.ndarray, float, np.ndarray]:
+        steps: int, rate: float, bias: float = 0.0, penalty: float = 0.05, damping: float = 1e-6) -> tuple[np.ndarray, float, np.ndarray]:
     """Feature weights, bias and transition weights by the likelihood's gradient,
     with a step size of its own for each weight (Adam).
 
     ``items`` gives each item's kind; ``rows`` and ``flat`` pair kinds with the
-    features that they have, out of ``size``."""
+    features that they have, out of ``size``. Features whose slope is below
+    ``damping`` move slowly, which keeps rare ones from fitting noise."""
     n = int(items.max(initial=-1)) + 1
     seen = seen_transitions(layout, states)
     # Features, then the bias, then the transitions.
@@ -109,5 +110,5 @@ def fit(layout: Layout, items: np.ndarray, rows: np.ndarray, flat: np.ndarray, s
         speed += np.float32(0.1) * (slope - speed)
         square += np.float32(0.01) * (slope * slope - square)
         now = rate * (1 - (step - 1) / steps) / (1 - 0.9 ** step)
-        weights += np.float32(now) * speed / (np.sqrt(square / np.float32(1 - 0.99 ** step)) + np.float32(1e-6))
+        weights += np.float32(now) * speed / (np.sqrt(square / np.float32(1 - 0.99 ** step)) + np.float32(damping))
     return weights[:size], float(weights[size]), weights[size + 1:].reshape(2, 2).astype(float)
