@@ -60,20 +60,29 @@ def _word_keys(distinct: list[bytes]) -> np.ndarray:
     return (word_hashes(distinct) | _SIGN).view(np.int64)
 
 
+def _merged(keys: np.ndarray, n: np.ndarray, more: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Counts of sorted keys with further ones added."""
+    at = np.searchsorted(keys, more)
+    old = at < len(keys)
+    old[old] = keys[at[old]] == more[old]
+    n[at[old]] += times[old]
+    return np.insert(keys, at[~old], more[~old]), np.insert(n, at[~old], times[~old])
+
+
 def _count(chunks: list[tuple[bytes, bytes]]) -> tuple[np.ndarray, np.ndarray]:
     """Keys of the words and grams of (training, other) texts, with their training counts."""
-    known, counts, found = WordIds(), [], []
+    known, counts = WordIds(), []
+    codes, n = np.zeros(0, np.int64), np.zeros(0, np.int32)
     for pair in chunks:
         for learn, texts in zip((1, 0), pair):
             if texts:
                 counts.append((known.of(texts.split(b" ")[1:]), learn))
-                codes, n = np.unique(grams(texts), return_counts=True)
-                found.append((codes, n * learn))
+                more, times = np.unique(grams(texts), return_counts=True)
+                codes, n = _merged(codes, n, more, (times * learn).astype(np.int32))
     total = np.zeros(len(known), np.int64)
     for ids, learn in counts:
         if learn:
             total += np.bincount(ids, minlength=len(known))
-    codes, n = _sums(*(np.concatenate(x) for x in zip(*found)))
     return np.concatenate([_word_keys(known), codes]), np.concatenate([total, n.astype(np.int64)])
 
 
