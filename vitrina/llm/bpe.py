@@ -20,11 +20,11 @@ import struct
 import tempfile
 import uuid
 from bisect import bisect_left
-from array import array
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark import SparkFiles
@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vitrina.llm.common import read_table, slices, stored, with_text_columns
+from vitrina.llm.common import kept_in_worker, read_table, slices, stored, with_text_columns
 from vitrina.session import ensure_workers_can_import
 
 #: Words that the automaton holds at most; the others are merged when met.
@@ -191,33 +191,32 @@ class Encoder:
     """Encodes texts chunk by chunk, remembering recent chunks.
 
     A chunk is a run of white space or a word with the space before it; no
-    token crosses its ends. What is kept of a chunk is its ids as packed
-    32-bit integers, the same as decimals, and the bytes that they decode to:
-    plain values, which Python's garbage collector need not visit."""
+    token crosses its ends. What is kept of a chunk is its ids as decimals and
+    the bytes that they decode to: plain values, which Python's garbage collector
+    need not visit."""
 
     def __init__(self, vocabulary: Vocabulary, lexicon: Lexicon | None = None) -> None:
         self.vocabulary, self.lexicon = vocabulary, lexicon
-        self._seen: dict[str, tuple[bytes, str, bytes]] = {}
+        self._seen: dict[str, tuple[str, bytes]] = {}
         self._special = {t: self._encoded([i]) for t, i in vocabulary.special.items()}
         listed = "|".join(map(re.escape, sorted(vocabulary.special, key=len, reverse=True)))
         self._split = re.compile(f"({listed})") if listed else None
 
-    def _encoded(self, ids: list[int]) -> tuple[bytes, str, bytes]:
-        return (array("i", ids).tobytes(), ",".join(map(str, ids)),
-                b"".join(map(self.vocabulary.tokens.__getitem__, ids)))
+    def _encoded(self, ids: list[int]) -> tuple[str, bytes]:
+        return ",".join(map(str, ids)), b"".join(map(self.vocabulary.tokens.__getitem__, ids))
 
     def piece(self, piece: bytes) -> list[int]:
         ids = self.lexicon.get(piece) if self.lexicon else None
         return self.vocabulary.merge(piece) if ids is None else ids
 
-    def _chunk(self, chunk: str) -> tuple[bytes, str, bytes]:
+    def _chunk(self, chunk: str) -> tuple[str, bytes]:
         out = self._encoded([i for p in PIECE.findall(chunk) for i in self.piece(p.encode("utf-8"))])
         if len(self._seen) >= REMEMBERED:
             self._seen.clear()
         self._seen[chunk] = out
         return out
 
-    def chunks(self, text: str) -> list[tuple[bytes, str, bytes]]:
+    def chunks(self, text: str) -> list[tuple[str, bytes]]:
         seen, out = self._seen, []
         for part in self._split.split(text) if self._split and self._split.search(text) else [text]:
             if part in self._special:
@@ -227,23 +226,12 @@ class Encoder:
         return out
 
     def encode(self, text: str) -> list[int]:
-        return array("i", b"".join([ids for ids, _, _ in self.chunks(text)])).tolist()
+        return [int(i) for ids, _ in self.chunks(text) for i in ids.split(",")]
 
     def decode(self, ids: Iterable[int]) -> str:
         return b"".join(map(self.vocabulary.tokens.__getitem__, ids)).decode("utf-8", "replace")
 
 
-_ENCODERS: dict[str, Encoder] = {}
-
-
-def worker_encoder(lexicon: str, vocabulary) -> Encoder:
-    """This Python worker's encoder, with the chunks that its earlier tasks met."""
-    if lexicon not in _ENCODERS:
-        _ENCODERS.clear()
-        _ENCODERS[lexicon] = Encoder(vocabulary.value, Lexicon(SparkFiles.get(lexicon)))
-    return _ENCODERS[lexicon]
-
-
 def frequent_words(docs: DataFrame, text_col: str, limit: int) -> list[str]:
     """The corpus' most frequent words, counted over all texts, at most ``limit``.
 
@@ -309,25 +297,26 @@ def encode_texts(docs: DataFrame, text_col: str = "text", tokenizer: str | None
     fields += [T.StructField("token_ids", T.ArrayType(T.IntegerType()))] if keep_ids else []
 
     def start():
-        encoder = worker_encoder(name, shared)
+        # The worker's encoder, with the chunks that its earlier tasks met.
+        encoder = kept_in_worker(name, lambda: Encoder(shared.value, Lexicon(SparkFiles.get(name))))
 
         def run(texts: list[str]) -> list[pa.Array]:
             n, ids_sha, text_sha, kept = [], [], [], []
             for text in texts:
                 chunks = encoder.chunks(text)
-                ids = b"".join([c[0] for c in chunks])
-                n.append(len(ids) // 4)
-                ids_sha.append(hashlib.sha256(",".join([c[1] for c in chunks]).encode()).hexdigest())
-                decoded = b"".join([c[2] for c in chunks]).decode("utf-8", "replace")
+                ids = ",".join([c[0] for c in chunks])
+                n.append(ids.count(",") + 1 if ids else 0)
+                ids_sha.append(hashlib.sha256(ids.encode()).hexdigest())
+                decoded = b"".join([c[1] for c in chunks]).decode("utf-8", "replace")
                 text_sha.append(hashlib.sha256(decoded.encode("utf-8")).hexdigest())
                 if keep_ids:
-                    kept.append(pa.array(array("i", ids), pa.int32()))
+                    kept.append(pa.array(np.fromstring(ids, np.int32, sep=",") if ids else [], pa.int32()))
             out = [pa.array(n, pa.int64()), pa.array(ids_sha, pa.string()), pa.array(text_sha, pa.string())]
             return out + ([_lists(kept)] if keep_ids else [])
 
         return run
 
-    return with_text_columns(docs, text_col, T.StructType(fields), start)
+    return with_text_columns(docs, text_col, T.StructType(fields), start, keeps=name)
 
 
 def _lists(arrays: list[pa.Array]) -> pa.Array:

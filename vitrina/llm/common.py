@@ -45,14 +45,26 @@ def slices(batch: pa.RecordBatch, column: int, limit: int = SLICE_BYTES) -> Iter
         yield batch.slice(start)
 
 
+_KEPT: dict[str, object] = {}
+
+
+def kept_in_worker(name: str, build: Callable[[], object]) -> object:
+    """What ``build`` made in an earlier task of this Python worker, or makes now."""
+    if name not in _KEPT:
+        _KEPT.clear()
+        _KEPT[name] = build()
+    return _KEPT[name]
+
+
 def with_text_columns(df: DataFrame, text_col: str, added: T.StructType,
-                      start: Callable[[], Callable[[list[str]], list[pa.Array]]]) -> DataFrame:
+                      start: Callable[[], Callable[[list[str]], list[pa.Array]]], keeps: str | None = None) -> DataFrame:
     """Append columns computed from a text column; every row stays.
 
     An existing column of the same name as a new one is replaced.
 
     ``start`` runs once per task and returns a function from texts (null read
-    as empty) to one Arrow array per added column."""
+    as empty) to one Arrow array per added column. Workers live on between jobs:
+    whatever else they still keep than ``keeps`` is let go first."""
     ensure_workers_can_import(df.sparkSession)
     new_names = {f.name.lower() for f in added.fields}
     df = df.select(*[c for c in df.columns if c.lower() not in new_names])
@@ -61,6 +73,8 @@ def with_text_columns(df: DataFrame, text_col: str, added: T.StructType,
     names = [f"c{i}" for i in range(len(schema.fields))]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if keeps not in _KEPT:
+            _KEPT.clear()
         compute = start()
         for batch in batches:
             for part in slices(batch, at):
