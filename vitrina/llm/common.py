@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from vitrina.session import ensure_workers_can_import, new_run_folder
 
 #: Text that one step of an Arrow pass holds as Python objects.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
