@@ -97,8 +97,9 @@ def test_templates_catch_changed_values_and_leave_others_alone(spark):
             (4, "something else that is too short to matter at all"), (5, None), (6, ""), (None, items[0][1])]
     docs = spark.createDataFrame(docs, "doc_id long, text string")
     bench = spark.createDataFrame(items, "item_id long, text string")
-    kept = {r.doc_id for r in decontaminate.drop_contaminated(docs, bench).collect()}
+    kept = {r.doc_id for r in decontaminate.drop_contaminated(docs, bench, shortest=5).collect()}
     assert kept == {3, 4, 5, 6}
+    assert {r.doc_id for r in decontaminate.drop_contaminated(docs, bench).collect()} == {3, 5, 6}
     assert decontaminate.drop_contaminated(docs, bench.limit(0)).count() == 7
 
 
@@ -114,3 +115,45 @@ def test_plain_copies_are_found_in_any_case_and_without_literal_words(spark):
             .selectExpr("doc_id", "xxhash64(text) text_key").collect()}
     got = {(keys[r.text_key], r.item_id): (r.coverage, r.verbatim) for r in found.collect()}
     assert got == {(1, 1): (1.0, True), (2, 1): (1.0, True), (3, 2): (1.0, True), (5, 1): (1.0, False)}
+
+
+def held_share(text, item):
+    """Share of an item's windows in a text, by comparing all places. Digits are numbers, capitalised words names."""
+    best, n = 0, min(8, len(item))
+    for plain in (True, False) if n >= 5 else (True,):
+        form = lambda words: [w.lower() if plain or w.islower() else "#" if w.isdigit() else "@" for w in words]
+        literal = lambda window: plain or 2 * sum(w.islower() for w in window) >= n
+        windows = lambda words: {i: w for i in range(len(words) - n + 1) if literal(w := form(words)[i:i + n])}
+        wanted, there, places = windows(item), windows(text), set()
+        for shift in range(-len(item), len(text)):
+            at = [i for i, w in wanted.items() if there.get(i + shift) == w]
+            slots = {(item[j], text[j + shift]) for i in at for j in range(i, i + n) if form(item)[j] in ("#", "@")}
+            if len({a for a, _ in slots}) == len(slots):
+                places.update(at)
+        best = max(best, len(places) / len(wanted) if wanted else 0)
+    return best
+
+
+def test_contamination_equals_comparing_every_text_with_every_item(spark):
+    # Made-up words; every longer item starts with the same phrase.
+    random.seed(8)
+    plain = ["ba", "ce", "di", "fo", "gu", "hab", "kel", "lim", "nop", "rus"]
+    fillers = ["Anna", "Boris", "Clara", "12", "17", "40"]
+    phrase = "which of these is the right answer to".split()
+    some = lambda n: [random.choice(plain if random.random() < 0.7 else fillers) for _ in range(n)]
+    items = [["ba"] + some(n) for n in (0, 1, 2, 3, 4, 5, 6, 7)] + [phrase + some(random.randint(0, 14)) for _ in range(25)]
+    swap = dict(zip(fillers, ["Boris", "Clara", "Dora", "17", "99", "3"]))
+    texts = [phrase, ["ce"] * 30, *items]
+    for item in items * 3:
+        kept = [swap[w] if w in swap and random.random() < 0.9 else w for w in item]
+        start = random.choice([0, 0, len(item) // 3, len(item) // 2])
+        texts.append(["so"] + some(3) + kept[start:] + some(4))
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    bench = spark.createDataFrame([(i or None, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    keys = docs.selectExpr("doc_id", "xxhash64(text) text_key")
+    got = {(r.doc_id, r.item_id): round(r.coverage, 9)
+           for r in decontaminate.find_contamination(docs, bench).join(keys, "text_key").collect()}
+    shares = {(d, i or None): held_share(t, item) for d, t in enumerate(texts) for i, item in enumerate(items)}
+    assert got == {pair: round(share, 9) for pair, share in shares.items() if share >= decontaminate.COVERAGE}
+    assert len({i for _, i in got}) == len(items)

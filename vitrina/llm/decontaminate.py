@@ -9,11 +9,11 @@ the text throughout.
 Windows of the plain words in lower case are joined beside them. They find copies
 whose names lost their capitals, and items that are mostly numbers, names and
 units. A text is contaminated if the matches of either kind cover enough of the
-item.
+item. An item of fewer than five words is looked for as a whole, by its plain
+words only.
 
 Texts are told apart by their content, so copies are compared once and rows
-without an id are handled too. Null and empty texts match nothing, nor do
-benchmark items of fewer than five words."""
+without an id are handled too. Null and empty texts and items match nothing."""
 
 from __future__ import annotations
 
@@ -22,13 +22,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrina.llm.common import WordIds, read_table, slices, stored, word_hashes
 from vitrina.session import ensure_workers_can_import
 
-WINDOW, SHORTEST = 8, 5
+#: Words of a window, and of the shortest item that is compared by its template.
+WINDOW, SHORTEST_TEMPLATE = 8, 5
 #: Words of a window that must be literal, so that placeholders alone never match.
 LITERAL_SHARE = 0.5
 #: Share of an item's windows that a text must hold.
@@ -36,7 +37,8 @@ COVERAGE = 0.4
 #: Slots of the filter that spares the join windows which no item has.
 FILTER_SLOTS = 1 << 22
 #: Windows of templates and of plain words, in all lengths.
-BOTH_KINDS = [(plain, length) for plain in (False, True) for length in range(SHORTEST, WINDOW + 1)]
+BOTH_KINDS = [(plain, length) for plain in (False, True)
+              for length in range(1 if plain else SHORTEST_TEMPLATE, WINDOW + 1)]
 
 NUMBER = re.compile(r"[+-]?[$€£]?\d[\d.,:/%]*(?:st|nd|rd|th)?%?|zero|one|two|three|four|five|six|seven|eight|nine|ten|"
                     r"eleven|twelve|twenty|thirty|forty|fifty|hundred|thousand|million|billion")
@@ -102,6 +104,13 @@ class Template:
         return [self.forms[w].lower() for w, k in zip(self.words[at:at + length], self.kinds[at:at + length]) if k != _LITERAL]
 
 
+def _first_places(text: np.ndarray, at: np.ndarray, code: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = np.lexsort((at, code, text))
+    new = np.ones(len(order), bool)
+    new[1:] = (np.diff(text[order]) != 0) | (code[order][1:] != code[order][:-1])
+    return at[order][new], code[order][new]
+
+
 def window_rows(df: DataFrame, key_col: str, text_col: str, wanted: list[tuple[bool, int]] | None = None,
                 known: np.ndarray | None = None) -> DataFrame:
     """One row per window: key, whether of plain words, length, hash, position,
@@ -127,6 +136,9 @@ def window_rows(df: DataFrame, key_col: str, text_col: str, wanted: list[tuple[b
                     if shared.value is not None:
                         keep = shared.value[(code % np.uint64(FILTER_SLOTS)).astype(np.int64)]
                         at, code = at[keep], code[keep]
+                    if wanted is not None and plain and length < WINDOW:
+                        # Such a window is a whole item, so its first place in a text tells all.
+                        at, code = _first_places(template.text[at], at, code)
                     text = template.text[at]
                     yield pa.RecordBatch.from_arrays([
                         part.column(0).take(pa.array(text)), pa.array(np.full(len(at), plain)),
@@ -140,23 +152,39 @@ def window_rows(df: DataFrame, key_col: str, text_col: str, wanted: list[tuple[b
         run, f"key {kind}, plain boolean, length long, code long, at long, total long, slots array<string>")
 
 
+def telling_windows(items: DataFrame, coverage: float) -> DataFrame:
+    """The rarest windows of each item, just so many that a text with ``coverage`` of
+    the item's windows must hold one of them.
+
+    A phrase that many items share is thus rarely used to look for any of them."""
+    item = Window.partitionBy("key", "plain")
+    needed = F.greatest(F.lit(1), F.ceil(F.min("total").over(item) * coverage - 1e-6))
+    sharing = items.groupBy("plain", "code").agg(F.count("*").alias("sharing"))
+    return (items.join(sharing, ["plain", "code"])
+            .withColumn("rank", F.row_number().over(item.orderBy("sharing", "code", "at")))
+            .withColumn("last", F.count("*").over(item) - needed + 1)
+            .where("rank <= last").select(F.col("key").alias("item"), "plain", "code"))
+
+
 def find_contamination(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id",
-                       item_text_col: str = "text", coverage: float = COVERAGE) -> DataFrame:
+                       item_text_col: str = "text", coverage: float = COVERAGE, shortest: int = 1) -> DataFrame:
     """Pairs of a text (as ``text_key``, its xxhash64) and an item that it holds.
 
     ``coverage`` is the matched share of the item's windows, of templates or of
     plain words, whichever is larger; ``verbatim`` tells whether all matched slots
-    have the item's own values."""
-    items = stored(window_rows(benchmark, item_col, item_text_col), "benchmark-windows")
+    have the item's own values. Items of fewer than ``shortest`` words are left out."""
+    items = stored(window_rows(benchmark, item_col, item_text_col).where(F.col("length") >= shortest), "benchmark-windows")
     known = np.zeros(FILTER_SLOTS, bool)
     slots = items.select(F.expr(f"cast(pmod(code, {FILTER_SLOTS}) as int)").alias("slot")).distinct().toArrow()
     known[slots.column("slot").to_numpy()] = True
     wanted = [tuple(r) for r in items.select("plain", "length").distinct().collect()]
     texts = docs.select(F.xxhash64(text_col).alias("text_key"), F.col(text_col).alias("text"))
-    found = window_rows(texts, "text_key", "text", wanted, known).dropDuplicates(["key", "code", "at"])
+    found = stored(window_rows(texts, "text_key", "text", wanted, known).drop("total", "length")
+                   .dropDuplicates(["key", "code", "at"]), "text-windows")
+    pairs = found.join(telling_windows(items, coverage), ["plain", "code"]).select("key", F.col("item").alias("chosen")).distinct()
     item = items.select(F.col("key").alias("item"), "plain", "code", F.col("at").alias("item_at"),
                         F.col("total").alias("item_windows"), F.col("slots").alias("item_slots"))
-    matched = (found.drop("total", "length").join(item, ["plain", "code"])
+    matched = (pairs.join(item, F.col("chosen").eqNullSafe(F.col("item"))).join(found, ["key", "plain", "code"])
                .withColumn("pairs", F.arrays_zip("item_slots", "slots")))
     value = lambda name: lambda p: p[name]
     aligned = (matched.groupBy("key", "item", "plain", "item_windows", (F.col("at") - F.col("item_at")).alias("shift"))
@@ -170,9 +198,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, text_col: str = "t
             .where(F.col("coverage") >= coverage))
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> DataFrame:
-    """The rows whose text holds no benchmark item; columns stay as they are."""
-    found = stored(find_contamination(docs, benchmark, text_col).select("text_key").distinct(), "contaminated")
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", shortest: int = 1) -> DataFrame:
+    """The rows whose text holds no benchmark item of at least ``shortest`` words;
+    columns stay as they are."""
+    found = stored(find_contamination(docs, benchmark, text_col, shortest=shortest).select("text_key").distinct(), "contaminated")
     return docs.join(found, F.xxhash64(docs[text_col]) == found["text_key"], "left_anti")
 
 
