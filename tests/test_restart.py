@@ -2,6 +2,8 @@
 end with the batch results over the whole tables."""
 
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -152,3 +154,19 @@ def test_current_table_rewrites_only_what_changed(spark, scratch, monkeypatch):
     assert len(table.versions()) < 11
     table.merge(spark.createDataFrame([("m", 5), ("m", 9), ("m", 7)], schema))
     assert [r.n for r in table.read().where("k = 'm'").collect()] == [9]
+
+
+def test_commits_cost_no_file_each(spark, scratch):
+    """A long site is committed page by page in one log; a line that a stop cut short is no commit."""
+    job = ResumableCrawl(spark, scratch, scratch + "/r", None)
+    spark.createDataFrame([(24_999,)], "last_page long").write.parquet(f"{job.prepared}/plan")
+    job.run(stop_after_commits=12_345)
+    assert job.commits() == list(range(12_345))
+    log = Path(f"{job.prepared}/commit-log")
+    (log / "000000012345-cut").write_text("000000012345\n00000001")
+    assert job.last_committed_page() == 12_345
+    job.run()
+    assert job.commits() == list(range(25_000))
+    files = sorted(log.rglob("*"))
+    job.run()
+    assert sorted(log.rglob("*")) == files and len(files) == 3

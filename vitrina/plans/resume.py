@@ -2,25 +2,28 @@
 
 The captures are read once: the crawl's tables are prepared in the state folder,
 each kept from the moment it is finished, and the listings and rejects are laid
-out by page. A page is committed by one empty file that bears its number, so that
-a commit is whole or absent and costs no Spark job; the committed tables are the
-prepared rows up to the last such page. A restart goes on with the first table
-that is missing or the first page that is not committed; after the last page it
-changes nothing.
+out by page. A page is committed by one line of a log, its number in a fixed
+width: a line that a stop cut short is no commit. The lines follow page order and
+cost no Spark job or file each, so a site may have millions of pages. The committed
+tables are the prepared rows up to the last such page. A restart goes on with the
+first table that is missing or the first page that is not committed; after the last
+page it changes nothing.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.enrich import LISTING_COLUMNS
 from ..profile import DEFAULT_PROFILE, SiteProfile
-from ..session import hadoop_fs, list_children, new_run_folder, path_exists, write_table
+from ..session import append_lines, new_run_folder, path_exists, write_table
 from ..sources.captures import Captures
 from .crawl import DEFAULT_MAX_PAGES, run_crawl
 
-_PAGE = "page="
+_DIGITS = 12
 _COMMITTED = ("listings", "rejects")
 
 
@@ -36,12 +39,20 @@ class ResumableCrawl:
         self.max_pages = max_pages
         self.prepared = f"{self.state}/prepared-{'all' if max_pages is None else max_pages}"
 
+    def commit_log(self) -> DataFrame:
+        """(page_no): one row per commit."""
+        log = f"{self.prepared}/commit-log"
+        if not path_exists(self.spark, log):
+            return self.spark.range(0).toDF("page_no")
+        lines = self.spark.read.text(log).where(F.length("value") == _DIGITS)
+        return lines.select(F.col("value").cast("long").alias("page_no"))
+
     def commits(self) -> list[int]:
         """The committed pages, in order."""
-        return [int(name[len(_PAGE):]) for name in list_children(self.spark, f"{self.prepared}/commits") if name.startswith(_PAGE)]
+        return [row.page_no for row in self.commit_log().orderBy("page_no").collect()]
 
     def last_committed_page(self) -> int | None:
-        return max(self.commits(), default=None)
+        return self.commit_log().agg(F.max("page_no")).first()[0]
 
     def _prepare(self) -> int:
         """Prepare the tables to commit from; returns the last page to commit
@@ -64,9 +75,9 @@ class ResumableCrawl:
         last = self.last_committed_page()
         first = 0 if last is None else last + 1
         until = end + 1 if stop_after_commits is None else min(end + 1, first + stop_after_commits)
-        for page in range(first, until):
-            fs, path = hadoop_fs(self.spark, f"{self.prepared}/commits/{_PAGE}{page:012d}")
-            fs.create(path, False).close()
+        if first < until:
+            append_lines(self.spark, f"{self.prepared}/commit-log/{first:0{_DIGITS}d}-{uuid.uuid4().hex[:8]}",
+                         (f"{page:0{_DIGITS}d}" for page in range(first, until)))
 
     def _committed(self, name: str) -> DataFrame:
         last = self.last_committed_page()
