@@ -1,9 +1,11 @@
 """The page reader on hand-written markup: class matching, text, labels,
 contact block, links."""
 
+from urllib.parse import urljoin
+
 import pytest
 
-from vitrina.functions.markup import MarkupError, parse
+from vitrina.functions.markup import MarkupError, _PageReader, parse
 from vitrina.functions.pages import card_records, detail_record, label_pairs, page_links
 from vitrina.functions.urls import resolve
 from vitrina.profile import DEFAULT_PROFILE as P
@@ -148,3 +150,37 @@ def test_references_that_cannot_be_encoded_become_replacement_characters():
 def test_a_reference_of_thousands_of_digits_is_a_markup_error():
     with pytest.raises(MarkupError):
         parse("<b>&#" + "9" * 5000 + ";</b>")
+
+
+def test_ordinary_tags_need_no_standard_parser(monkeypatch):
+    def refuse(self, start):
+        raise AssertionError("an ordinary tag was left to the standard parser")
+
+    for name in ("parse_starttag", "parse_endtag"):
+        monkeypatch.setattr(_PageReader, name, refuse)
+    root = parse('<DIV class="a  b" id="x">t &amp; u<br/>\n\n<img src="/i.jpg" ><p>v</p></DIV> end')
+    assert root.markup() == ('<[document]><div class="a b" id="x">t &amp; u<br/>\n<img src="/i.jpg"/><p>v</p></div> end'
+                             '</[document]>')
+
+
+@pytest.mark.parametrize("markup", [
+    "a < b &amp; c<p>1 <2</p> &lt", "<p a='1' b=2 c>x</p ><a href=\"?a=1&amp;b=2\">y</a>", "<!DOCTYPE html><!-- <p> --><p>x",
+    "<script>if (a<b) '<p>'</script ><p>y</p>", "<script><p>never closed", "<style/><p>x</p></br></>", "<p title=\"<b>\">x<b",
+    "&#1;<p>&#1;</p>", "<textarea> \n </textarea><pre>\n\n<b> </b></pre><title>a<b>c</title>", "<a x=\"1\"y=\"2\"><b><i>z</b></i></a><![CDATA[q]]><?php r ?>",
+])
+def test_pages_read_in_pieces_give_the_standard_parsers_tree(markup):
+    """Odd markup made up for the test."""
+    whole = _PageReader()
+    whole.read_rest(markup)
+    whole.close_down_to(0)
+
+    def nodes(root):
+        return [(n.name, n.attrs, n.pos, n.end) if hasattr(n, "name") else (n.kind, n.data, n.parent.pos) for n in root.iter_nodes()]
+
+    assert nodes(parse(markup)) == nodes(whole.root)
+
+
+@pytest.mark.parametrize("href", ["/a-1.html", "/ə/b.c", "/a/../b", "/./a", "//h/a", "/a?b#c", "/a//b", "/a/", "/.a", " /a"])
+def test_plain_paths_resolve_like_all_links(href):
+    for base in (BASE, BASE + "/x/y?z#w", "", "mailto:x", "rel/x"):
+        assert resolve(base, href) == urljoin(base, href)
