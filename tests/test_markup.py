@@ -184,3 +184,9 @@ def test_pages_read_in_pieces_give_the_standard_parsers_tree(markup):
 def test_plain_paths_resolve_like_all_links(href):
     for base in (BASE, BASE + "/x/y?z#w", "", "mailto:x", "rel/x"):
         assert resolve(base, href) == urljoin(base, href)
+
+
+def test_card_markup_is_written_only_on_request():
+    body = '<div class="nobj prod"><a href="/a-1.html">x</a></div>'
+    (plain,), (full,) = card_records(body, P, with_html=False), card_records(body, P)
+    assert full == plain | {"card_html": body}
