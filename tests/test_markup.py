@@ -1,11 +1,14 @@
 """The page reader on hand-written markup: class matching, text, labels,
 contact block, links."""
 
+from random import Random
 from urllib.parse import urljoin
 
 import pytest
 
+from vitrina.functions import pages
 from vitrina.functions.markup import MarkupError, _PageReader, parse
+from vitrina.functions.outline import Part, read_page
 from vitrina.functions.pages import card_records, detail_record, label_pairs, page_links
 from vitrina.functions.urls import resolve
 from vitrina.profile import DEFAULT_PROFILE as P
@@ -180,7 +183,7 @@ def test_pages_read_in_pieces_give_the_standard_parsers_tree(markup):
     assert nodes(parse(markup)) == nodes(whole.root)
 
 
-@pytest.mark.parametrize("href", ["/a-1.html", "/ə/b.c", "/a/../b", "/./a", "//h/a", "/a?b#c", "/a//b", "/a/", "/.a", " /a"])
+@pytest.mark.parametrize("href", ["/a-1.html", "/ə/b.c", "/a/../b", "/./a", "//h/a", "/a?b#c", "/a//b", "/a/", "/.a", " /a", "//h-1.example/a/b.jpg", "//h/../a", "//H/a"])
 def test_plain_paths_resolve_like_all_links(href):
     for base in (BASE, BASE + "/x/y?z#w", "", "mailto:x", "rel/x"):
         assert resolve(base, href) == urljoin(base, href)
@@ -190,3 +193,25 @@ def test_card_markup_is_written_only_on_request():
     body = '<div class="nobj prod"><a href="/a-1.html">x</a></div>'
     (plain,), (full,) = card_records(body, P, with_html=False), card_records(body, P)
     assert full == plain | {"card_html": body}
+
+
+# Made-up page parts: nested, unclosed and stray tags, comments, scripts, odd attributes.
+ODD_PARTS = [
+    '<article>', '</article>', '<p>', '</p>', '<b>', '</b>', 'x', 'y &amp; z', ' ', '\n ', '&nbsp;', '<br>', '<br/>', '</br>', '<p/>',
+    '<!-- c -->', '<script>a<b "</p>"</script>', '<div class="infocontact">', '</div>', '<span class="glyphicon glyphicon-user">',
+    '</span>', '<a rel="slider" href="?a=1&amp;b=2">', "<a rel=slider href='/2'>", '</a>', '<div id="picsopen">', '<i title="a>b">',
+    '<div class="nobj  prod">', '<img src="//h/i.jpg">', '<H1>', '</h1>', '<b x="1" x="2">', '<a b=c/>', '<pre> </pre>', '&lt;b>x&lt;/b>',
+]
+
+
+def test_ordinary_pages_need_no_tree_and_give_the_same_fields(monkeypatch):
+    choose = Random(7)
+    bodies = ["<!DOCTYPE html>" + "".join(choose.choices(ODD_PARTS, k=choose.randint(2, 16))) for _ in range(3000)]
+
+    def fields():
+        return [(detail_record(body, P), card_records(body, P), page_links(body, BASE)) for body in bodies]
+
+    assert sum(isinstance(read_page(body), Part) for body in bodies) > 1000
+    found = fields()
+    monkeypatch.setattr(pages, "read_page", parse)
+    assert found == fields()
