@@ -215,3 +215,20 @@ def test_ordinary_pages_need_no_tree_and_give_the_same_fields(monkeypatch):
     found = fields()
     monkeypatch.setattr(pages, "read_page", parse)
     assert found == fields()
+
+
+def test_nesting_is_worked_out_once_for_pages_of_one_template():
+    first, second, other = [read_page(f"<article><p><b>{k}</b> {k}1<br></p>{more}</article>")
+                            for k, more in (("Area", ""), ("Rooms", ""), ("Area", "<br/>"))]
+    assert first.outline.shape is second.outline.shape
+    assert first.outline.shape is not other.outline.shape
+    assert label_pairs(second.find("article")) == [{"key": "Rooms", "value": "Rooms1<br/>"}]
+
+
+def test_labels_without_other_markup_are_read_without_looking_through_the_paragraph(monkeypatch):
+    page = read_page("<article><p>about <b>Area</b> 61 m²</p><p> <b> </b></p><p><b>x</b>&lt;b&gt;x&lt;/b&gt;</p></article>")
+    expected = [{"key": "Area", "value": "about  61 m²"}, {"key": "x", "value": ""}]
+    assert label_pairs(page.find("article")) == expected
+    monkeypatch.setattr(Part, "children", property(lambda part: pytest.fail("the children were listed")))
+    plain = read_page("<article><p>about <b>Area</b> 61 m²</p><p> <b> </b></p></article>")
+    assert label_pairs(plain.find("article")) == expected[:1]
