@@ -9,9 +9,10 @@ import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vitrina.operators.enrich import LISTING_COLUMNS
+from vitrina.operators.enrich import LISTING_COLUMNS, with_values
 from vitrina.operators.ordering import number_rows
 from vitrina.plans import export
 
@@ -147,3 +148,10 @@ def test_an_export_without_listings_replaces_an_earlier_csv(spark, listings, scr
     assert export.write_csv(wide, cols, scratch + "/csv")
     assert not export.write_csv(wide.limit(0), cols, scratch + "/csv")
     assert spark.read.text(scratch + "/csv").count() == 0
+
+
+def test_a_record_has_one_map_of_values_in_which_columns_win_over_labels(spark):
+    rows = spark.createDataFrame([listing(0, 0, "Flat", [("title", "label"), ("Area", "61"), ("phone", "label")])], SCHEMA)
+    keys = F.array(*[F.lit(k) for k in ("title", "Area", "phone", "absent")])
+    found = rows.select(with_values(lambda values: F.transform(keys, lambda k: F.try_element_at(values, k))).alias("found"))
+    assert found.first().found == ["Flat", "61", None, None]

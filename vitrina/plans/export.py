@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.enrich import value_of, with_labels
+from ..operators.enrich import with_values
 from ..operators.ordering import number_rows
 from ..session import is_small, path_exists, write_table
 
@@ -41,16 +41,16 @@ def pivot_wide(listings: DataFrame, columns: DataFrame) -> DataFrame:
     shuffle."""
     # A subquery may not sit inside a lambda: bind the key list to a column first.
     with_keys = listings.withColumn("_keys", key_list(columns))
-    cells = with_labels(lambda labels: F.transform(
-        F.col("_keys"), lambda k: F.when(F.array_contains(F.col("field_order"), k), value_of(k, labels))))
+    cells = with_values(lambda values: F.transform(
+        F.col("_keys"), lambda k: F.when(F.array_contains(F.col("field_order"), k), F.try_element_at(values, k))))
     return with_keys.select(*_ORDER, cells.alias("cells"))
 
 
 def flat_projection(listings: DataFrame) -> DataFrame:
     """Long form without the token: (page_no, card_pos, key_pos, key, value)."""
     keys = F.filter(F.col("field_order"), lambda k: k != F.lit("ajax_data"))
-    pairs = with_labels(lambda labels: F.transform(
-        keys, lambda k: F.struct(k.alias("key"), value_of(k, labels).alias("value"))))
+    pairs = with_values(lambda values: F.transform(
+        keys, lambda k: F.struct(k.alias("key"), F.try_element_at(values, k).alias("value"))))
     exploded = listings.select(*_ORDER, F.posexplode(pairs).alias("key_pos", "pair"))
     return exploded.select(*_ORDER, F.col("key_pos").cast("int"), "pair.key", "pair.value")
 
@@ -67,11 +67,11 @@ def json_record() -> Column:
     object with id, t, h, rf in that order."""
     token = F.to_json(F.col("ajax_data"), {"ignoreNullFields": "false"})
 
-    def member(k: Column, labels: Column) -> Column:
-        value = F.when(k == F.lit("ajax_data"), token).otherwise(json_string(value_of(k, labels)))
+    def member(k: Column, values: Column) -> Column:
+        value = F.when(k == F.lit("ajax_data"), token).otherwise(json_string(F.try_element_at(values, k)))
         return F.concat(json_string(k), F.lit(":"), value)
 
-    members = with_labels(lambda labels: F.transform(F.col("field_order"), lambda k: member(k, labels)))
+    members = with_values(lambda values: F.transform(F.col("field_order"), lambda k: member(k, values)))
     return F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}"))
 
 
