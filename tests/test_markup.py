@@ -232,3 +232,13 @@ def test_labels_without_other_markup_are_read_without_looking_through_the_paragr
     monkeypatch.setattr(Part, "children", property(lambda part: pytest.fail("the children were listed")))
     plain = read_page("<article><p>about <b>Area</b> 61 m²</p><p> <b> </b></p></article>")
     assert label_pairs(plain.find("article")) == expected[:1]
+
+
+def test_paragraphs_without_a_label_are_passed_over():
+    html = "<article><p>A &amp; B <b>Area</b> 61</p><p>text</p><p><b>Street</b> 5,<br>Baku</p><p>&lt;i <b>x</b></p></article>"
+    page = read_page(html)
+    assert isinstance(page, Part)
+    first, *others = page.find("article").find_framed("p", "b")
+    assert first == ["A & B ", "Area", " 61"]
+    assert [p.text() for p in others] == ["Street 5,Baku", "<i x"]
+    assert [p.text() for p in parse(html).find_framed("p", "b")] == ["A & B Area 61", "Street 5,Baku", "<i x"]
