@@ -1,8 +1,12 @@
 """Phone decoding against hand-written bodies, made up for the test."""
 
+import contextlib
+import io
+
 from pyspark.sql import functions as F
 
 from vitrina.functions.phone import decode
+from vitrina.operators.enrich import decoded_lookups
 
 CASES = [
     ('{"ok":1,"tel":"050 1"}', "050 1"), ('{"tel":"07","ok":1.0}', "07"), ('{"ok":true,"tel":"07"}', "07"),
@@ -18,3 +22,15 @@ def test_decode(spark):
     df = spark.createDataFrame([(i, b) for i, (b, _) in enumerate(CASES)], "i int, body string")
     got = [r.phone for r in df.select("i", decode(F.col("body"))[0].alias("phone")).orderBy("i").collect()]
     assert got == [want for _, want in CASES]
+
+
+def test_a_lookup_body_is_parsed_once(spark):
+    lookups = spark.createDataFrame(
+        [("1", "t", "h", "r", True, 200, "application/json", '{"ok":1,"tel":"5"}', True)],
+        "id string, t string, h string, rf string, usable boolean, status int, content_type string, body string, has_body boolean")
+    decoded = decoded_lookups(lookups)
+    assert [(r.phone, r.failure) for r in decoded.collect()] == [("5", None)]
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        decoded.explain()
+    assert plan.getvalue().count("from_json") == 1
